@@ -208,3 +208,11 @@ SELECT 'cast_crew', (SELECT sum(n) FROM crew_groups)::BIGINT, (SELECT count(*) F
                      AND s.person_id IS NOT DISTINCT FROM g.person_id)
      AND NOT EXISTS (SELECT 1 FROM error_log e WHERE e.error_desc LIKE 'Unmatched%' AND e.error_row = g.person_id))
 """
+
+# The popularity table after merging the same day twice (2027-01-10, then 2027-01-11).
+STRICT_MERGE_RERUN_SQL = "WITH " + STRICT_SILVER_CTES + """
+SELECT movie_id, title, average_rating, num_votes, popularity_score, DW_CreateDate,
+       CASE WHEN movie_id IN (SELECT movie_id FROM pop_source) THEN TIMESTAMP '2027-01-11 00:00:00'
+            ELSE DW_UpdateDate END AS DW_UpdateDate
+FROM merged_pop
+"""
