@@ -159,3 +159,22 @@ GROUP BY c.person_id, c.person_name
 HAVING count(*) >= 3
 ORDER BY avg_popularity DESC NULLS LAST, person_id ASC LIMIT 10
 """
+
+# CSV exports read back: arrays joined with ',', empty fields back as NULL.
+POPULARITY_CSV_EXPORT_SQL = "WITH " + LENIENT_SILVER_CTES + """
+SELECT movie_id, nullif(title, '') AS title, year, popularity_score, numVotes,
+       nullif(array_to_string(genres, ','), '') AS genres, ingestion_date
+FROM popularity
+"""
+
+TOP_BY_GENRE_CSV_EXPORT_SQL = "WITH " + LENIENT_SILVER_CTES + """
+SELECT movie_id, nullif(title, '') AS title, year, popularity_score, numVotes,
+       nullif(array_to_string(genres, ','), '') AS genres, ingestion_date, nullif(genre, '') AS genre
+FROM (SELECT p.*, g.genre FROM popularity p, unnest(p.genres) AS g(genre) WHERE p.numVotes >= 5000)
+QUALIFY row_number() OVER (PARTITION BY genre ORDER BY popularity_score DESC NULLS LAST, movie_id ASC) <= 10
+"""
+
+TOP_DIRECTORS_CSV_EXPORT_SQL = "WITH " + LENIENT_SILVER_CTES + """
+SELECT person_id, nullif(person_name, '') AS person_name, avg_popularity, movie_count, ingestion_date
+FROM director_stats WHERE movie_count >= 3 ORDER BY avg_popularity DESC NULLS LAST, person_id ASC LIMIT 5
+"""

@@ -154,6 +154,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
         .option("escape", '"')
         .option("emptyValue", "")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path))
 
 
@@ -165,4 +167,6 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
             .option("escape", '"')
             .option("multiLine", "true")
             .option("enforceSchema", "false")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
