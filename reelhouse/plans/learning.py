@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import CountVectorizer, Imputer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,25 +55,28 @@ def rating_examples(pop: DataFrame, movies: DataFrame, ratings: DataFrame) -> Da
         held_out("movie_id").alias("held_out"))
 
 
-def rating_model() -> TrainValidationSplit:
+def rating_model(folds: int = 5) -> CrossValidator:
     """Imputed numbers, genre indicators and a linear model whose ridge penalty is
-    chosen on a validation split; the largest penalty falls back to the mean."""
+    chosen by cross-validation on fixed hash folds; the largest penalty reduces
+    the model to the mean rating, which wins when the features carry no signal."""
     imputer = Imputer(inputCols=["year", "runtime"], outputCols=["year_f", "runtime_f"], strategy="median")
     genres = CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=2.0)
     features = VectorAssembler(inputCols=["year_f", "runtime_f", "adult", "log_votes", "genre_vec"],
                                outputCol="features", handleInvalid="keep")
     lr = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0)
     pipeline = Pipeline(stages=[imputer, genres, features, lr])
-    grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.01, 0.1, 1.0, 1e6]).build()
-    return TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid,
-                                evaluator=RegressionEvaluator(metricName="rmse"), trainRatio=0.8, seed=SPLIT_SEED)
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.1, 1.0, 10.0, 100.0, 1e6]).build()
+    return CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=RegressionEvaluator(metricName="rmse"),
+                          numFolds=folds, foldCol="fold", seed=SPLIT_SEED)
 
 
 def fit_rating_model(examples: DataFrame):
     """Fit on the training movies; returns the fitted model and the predictions
     for every example clipped to [0, 10]."""
-    train = examples.where(~F.col("held_out"))
-    model = rating_model().fit(train)
+    folds = 5
+    fold = F.pmod(F.xxhash64(F.lit(SPLIT_SEED + 2), F.col("tconst")), F.lit(folds)).cast("int")
+    train = examples.where(~F.col("held_out")).withColumn("fold", fold)
+    model = rating_model(folds).fit(train)
     scored = model.transform(examples).withColumn(
         "predicted_rating", F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(10.0)))
     return model, scored
