@@ -16,9 +16,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session's parallelism.
+
+    A small table stored as one file is read by one task, which would then do
+    all of the per-row parsing alone. Large inputs already arrive in many
+    splits and are left as they are (no extra shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read the Parquet table ``name`` under ``root``; a missing table is an error
-    naming it. ``columns`` prunes the scan to the columns a job needs."""
+    naming it. ``columns`` prunes the scan to the columns a job needs, and a scan
+    with fewer splits than the session's parallelism is spread over it."""
     path = table_path(root, name)
     try:
         df = spark.read.parquet(path)
@@ -26,7 +40,7 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise MissingTableError(f"input table {name!r} not found at {path}") from exc
         raise
-    return df.select(*columns) if columns else df
+    return spread_small_input(df.select(*columns) if columns else df)
 
 
 def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
