@@ -16,15 +16,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Inputs with fewer splits than this are spread before any per-row work.
+FEW_SPLITS = 16
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session's parallelism.
+    """Spread a scan that arrives in only a few splits over the session.
 
-    A small table stored as one file is read by one task, which would then do
-    all of the per-row parsing alone. Large inputs already arrive in many
-    splits and are left as they are (no extra shuffle).
+    A table stored as one Parquet row group, or one gzip file, is read by a
+    single task, which would then do all of the per-row parsing alone. Inputs
+    already arriving in many splits are left as they are, so a large table
+    never pays for an extra shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < min(target, FEW_SPLITS):
         return df.repartition(target)
     return df
 
@@ -65,7 +70,7 @@ def read_tsv(spark: SparkSession, paths: str | list[str], table: str, quoting: b
               .option("ignoreTrailingWhiteSpace", "false"))
     if not quoting:
         reader = reader.option("quote", "")
-    return reader.csv(paths)
+    return spread_small_input(reader.csv(paths))
 
 
 def read_tsv_verbatim(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
