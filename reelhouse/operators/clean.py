@@ -89,3 +89,26 @@ def clean_table(df: DataFrame, keys: Sequence[str], int_cols: Iterable[str] = ()
     group = list(keys) + ([date_col] if has_date else [])
     order = [completeness_score(score_cols).desc()] + nulls_last_ascending(others)
     return keep_best_per_key(out, group, order)
+
+
+def conform_to_schema(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
+    """Fit rows to a declared table: its columns in order, each cast to its type
+    (unparsable values become NULL) and columns the input lacks filled with
+    their default (NULL when none). Input columns the table lacks are dropped."""
+    defaults = defaults or {}
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            src = F.col(field.name)
+            cols.append((src if df.schema[field.name].dataType == field.dataType
+                         else src.try_cast(field.dataType)).alias(field.name))
+        else:
+            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def overlong_columns(widths: dict[str, int]) -> Column:
+    """Names of the columns whose value is longer than its declared width."""
+    checks = [F.when(F.length(c) > w, F.lit(c)) for c, w in widths.items()]
+    return F.filter(F.array(*checks), lambda x: x.isNotNull()) if checks else F.array().cast("array<string>")

@@ -23,6 +23,7 @@ from reelhouse.functions.scalars import (
     split_tokens,
     text_length,
 )
+from reelhouse.operators.clean import overlong_columns
 from reelhouse.operators.dedup import keep_best_per_key
 from reelhouse.operators.merge import check_unique_keys, merge_upsert
 from reelhouse.operators.rank import top_k, top_n_per_group
@@ -72,9 +73,7 @@ def bronze_refresh(raw: DataFrame, table: str, run_ts: _dt.datetime,
     cols = RAW_COLUMNS[table]
     filled = raw.select(*[F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit(MARKER))
                           .otherwise(F.col(c)).alias(c) for c in cols])
-    checked = [c for c in cols if c in widths]
-    too_long = F.array(*[F.when(F.length(c) > widths[c], F.lit(c)) for c in checked]) if checked else F.array()
-    flagged = filled.withColumn("__over", F.filter(too_long, lambda x: x.isNotNull()))
+    flagged = filled.withColumn("__over", overlong_columns({c: widths[c] for c in cols if c in widths}))
     loaded = flagged.where(F.size("__over") == 0).drop("__over").withColumn("DW_LoadDate", _ts(run_ts))
     rejects = (flagged.where(F.size("__over") > 0)
                .select(F.lit(table).alias("table_name"), F.col(cols[0]).alias("row_key"),
