@@ -371,21 +371,29 @@ def load_metrics_job(spark: SparkSession, root: str, run_ts: _dt.datetime = DEFA
     return spark.read.parquet(path).where(F.col("run_ts") == _ts(run_ts)).drop("run_ts")
 
 
+def _stored_silver(spark: SparkSession, f: StrictFrames, base: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Publish the named silver tables once and read them back, so later steps
+    read stored rows instead of recomputing the cleaning."""
+    return {n: _publish_and_read(spark, getattr(f, n), f"{base}/silver/{n}") for n in names}
+
+
 def popularity_merge_job(spark: SparkSession, root: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Upsert today's strict popularity into the stored table; publish a new version."""
     f = StrictFrames(spark, root, run_ts)
-    merged = merge_popularity(f.state("popularity_state"), f.movies, f.ratings, run_ts)
-    return _publish_and_read(spark, merged, f"{new_run_dir(spark, 'strict')}/gold/movie_popularity")
+    base = new_run_dir(spark, "strict")
+    s = _stored_silver(spark, f, base, ("movies", "ratings"))
+    merged = merge_popularity(f.state("popularity_state"), s["movies"], s["ratings"], run_ts)
+    return _publish_and_read(spark, merged, f"{base}/gold/movie_popularity")
 
 
 def top_by_genre_merge_job(spark: SparkSession, root: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Merge popularity, then upsert the top 10 per genre into the stored genre table."""
     f = StrictFrames(spark, root, run_ts)
     base = new_run_dir(spark, "strict")
-    movies, ratings = f.movies, f.ratings
-    pop = _publish_and_read(spark, merge_popularity(f.state("popularity_state"), movies, ratings, run_ts),
+    s = _stored_silver(spark, f, base, ("movies", "ratings"))
+    pop = _publish_and_read(spark, merge_popularity(f.state("popularity_state"), s["movies"], s["ratings"], run_ts),
                             f"{base}/gold/movie_popularity")
-    merged = merge_top_by_genre(f.state("genre_top_state"), pop, movies, ratings, run_ts)
+    merged = merge_top_by_genre(f.state("genre_top_state"), pop, s["movies"], s["ratings"], run_ts)
     return _publish_and_read(spark, merged, f"{base}/gold/top_movies_by_genre")
 
 
@@ -393,10 +401,10 @@ def top_directors_merge_job(spark: SparkSession, root: str, run_ts: _dt.datetime
     """Merge popularity, then upsert the top 5 directors into the stored table."""
     f = StrictFrames(spark, root, run_ts)
     base = new_run_dir(spark, "strict")
-    movies = f.movies
-    pop = _publish_and_read(spark, merge_popularity(f.state("popularity_state"), movies, f.ratings, run_ts),
+    s = _stored_silver(spark, f, base, ("movies", "ratings", "cast_crew"))
+    pop = _publish_and_read(spark, merge_popularity(f.state("popularity_state"), s["movies"], s["ratings"], run_ts),
                             f"{base}/gold/movie_popularity")
-    merged = merge_directors(f.state("director_state"), pop, movies, f.cast_crew, run_ts)
+    merged = merge_directors(f.state("director_state"), pop, s["movies"], s["cast_crew"], run_ts)
     return _publish_and_read(spark, merged, f"{base}/gold/director_analytics")
 
 
@@ -418,10 +426,10 @@ def merge_rerun_job(spark: SparkSession, root: str, first_ts: _dt.datetime = DEF
                     second_ts: _dt.datetime = _dt.datetime(2027, 1, 11)) -> DataFrame:
     """Merge popularity twice on the same inputs, as after a restart; return the
     table after the second run (each run publishes a new version)."""
-    table = f"{new_run_dir(spark, 'strict')}/gold/movie_popularity"
+    base = new_run_dir(spark, "strict")
+    table = f"{base}/gold/movie_popularity"
     first = StrictFrames(spark, root, first_ts)
-    publish_version(merge_popularity(first.state("popularity_state"), first.movies, first.ratings, first_ts), table)
-    second = StrictFrames(spark, root, second_ts)
-    current = read_latest(spark, table)
-    publish_version(merge_popularity(current, second.movies, second.ratings, second_ts), table)
+    s = _stored_silver(spark, first, base, ("movies", "ratings"))
+    publish_version(merge_popularity(first.state("popularity_state"), s["movies"], s["ratings"], first_ts), table)
+    publish_version(merge_popularity(read_latest(spark, table), s["movies"], s["ratings"], second_ts), table)
     return read_latest(spark, table)
