@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dump-line jobs over ``dump_lines``."""
+"""Expected-result SQL (DuckDB dialect) for the dump-line jobs over ``dump_lines``."""
 
 from reelhouse.schemas import DATASET_TABLES, RAW_COLUMNS
 

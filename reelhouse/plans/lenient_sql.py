@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the lenient datasets of run date 2027-01-09.
+"""Expected-result SQL (DuckDB dialect) for the lenient datasets of run date 2027-01-09.
 
 Each constant states, over the raw tables registered as views under their
 names, what the matching Spark dataset returns. Tests run both and compare.

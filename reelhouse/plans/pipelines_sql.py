@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the strict bronze refresh and the strict
+"""Expected-result SQL (DuckDB dialect) for the strict bronze refresh and the strict
 daily run at 2027-01-10 00:00:00, over the raw and state tables."""
 
 from reelhouse.plans.strict_sql import (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalogue reports, over the raw
+"""Expected-result SQL (DuckDB dialect) for the catalogue reports, over the raw
 tables registered as views. Lenient reports use run date 2027-01-09 and
 strict ones run timestamp 2027-01-10 00:00:00."""
 

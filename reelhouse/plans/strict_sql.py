@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the strict datasets at run timestamp
+"""Expected-result SQL (DuckDB dialect) for the strict datasets at run timestamp
 2027-01-10 00:00:00, over the raw and stored tables registered as views.
 
 Tests run both these statements and the Spark datasets and compare the rows.

@@ -30,7 +30,9 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < min(target, FEW_SPLITS):
-        return df.repartition(target)
+        # Hash of the whole row: deterministic on retries without the local
+        # sort that a round-robin repartition needs.
+        return df.repartition(target, *[F.col(c) for c in df.columns])
     return df
 
 

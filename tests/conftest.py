@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and a comparison with reference SQL."""
+"""Shared fixtures: one local Spark session and a comparison with expected-result SQL."""
 
 from __future__ import annotations
 

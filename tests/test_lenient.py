@@ -1,4 +1,4 @@
-"""Lenient silver and gold datasets against their reference SQL."""
+"""Lenient silver and gold datasets against their expected-result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Catalogue reports against reference SQL, plus property checks of the
+"""Catalogue reports against expected-result SQL, plus property checks of the
 approximate and sampling reports."""
 
 import math

@@ -1,4 +1,4 @@
-"""Strict silver, reject log, metrics and gold upserts against reference SQL."""
+"""Strict silver, reject log, metrics and gold upserts against expected-result SQL."""
 
 import pytest
 
