@@ -47,7 +47,7 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], run_
     source matches stored NULL keys.
     """
     value_cols = [c for c in source.columns if c not in keys]
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns], F.lit(True).alias("t_in"))
     s = source.select(*[F.col(c).alias(f"s_{c}") for c in source.columns], F.lit(True).alias("s_in"))
     cond = None

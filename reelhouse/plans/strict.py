@@ -52,7 +52,7 @@ ERROR_LOG_SCHEMA = T.StructType([
 
 
 def _ts(run_ts: _dt.datetime):
-    return F.lit(run_ts).cast("timestamp_ntz")
+    return F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _present(c: str):

@@ -36,10 +36,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
+               spread: bool = True) -> DataFrame:
     """Read the Parquet table ``name`` under ``root``; a missing table is an error
     naming it. ``columns`` prunes the scan to the columns a job needs, and a scan
-    with fewer splits than the session's parallelism is spread over it."""
+    with only a few splits is spread over the session unless ``spread`` is off
+    (for work that depends on the scan's row order, such as seeded sampling)."""
     path = table_path(root, name)
     try:
         df = spark.read.parquet(path)
@@ -47,12 +49,13 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise MissingTableError(f"input table {name!r} not found at {path}") from exc
         raise
-    return spread_small_input(df.select(*columns) if columns else df)
+    df = df.select(*columns) if columns else df
+    return spread_small_input(df) if spread else df
 
 
-def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
+def read_raw(spark: SparkSession, root: str, table: str, spread: bool = True) -> DataFrame:
     """A raw dump table (all strings) in its declared column order."""
-    return read_table(spark, root, table, RAW_COLUMNS[table])
+    return read_table(spark, root, table, RAW_COLUMNS[table], spread)
 
 
 def read_tsv(spark: SparkSession, paths: str | list[str], table: str, quoting: bool = False) -> DataFrame:
