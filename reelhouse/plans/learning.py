@@ -156,7 +156,7 @@ def suggest_genres(targets: DataFrame, cast_crew: DataFrame, weights: DataFrame,
             if prior_weight > 0 and common else None)
     cands = votes.select("tconst", "genre") if base is None else \
         votes.select("tconst", "genre").unionByName(base).distinct()
-    scores = (cands.join(votes, ["tconst", "genre"], "left").join(F.broadcast(prior), "genre", "left")
+    scores = (cands.join(votes, ["tconst", "genre"], "left").join(prior, "genre", "left")
               .select("tconst", "genre", (F.coalesce("votes", F.lit(0.0))
                                           + F.lit(prior_weight) * F.coalesce("prior", F.lit(0.0))).alias("score")))
     top = top_n_per_group(scores, ["tconst"], [F.col("score").desc(), F.col("genre").asc()], k, rank_col="rank")
