@@ -87,57 +87,70 @@ def bronze_snapshot_counts(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- lenient run
 
-def _read_layer(spark: SparkSession, path: str, name: str, run_date: _dt.date) -> DataFrame:
+def _read_layer(spark: SparkSession, path: str, name: str, run_date: _dt.date | None) -> DataFrame:
     if not path_exists(spark, path):
         raise MissingTableError(f"input table {name!r} not found at {path}")
     return read_snapshot(spark, path, run_date=run_date)
 
 
 def run_lenient(spark: SparkSession, warehouse: str, run_date: _dt.date = DEFAULT_RUN_DATE,
-                layer: str = "all", dump_files: dict[str, str] | None = None) -> DataFrame:
+                layer: str = "all", dump_files: dict[str, str] | None = None,
+                date_filter: bool = True, write_mode: str = "replace") -> DataFrame:
     """Run one layer (bronze, silver, gold) or all of them for ``run_date``.
 
+    Each layer reads only the run date's partition of its input; with
+    ``date_filter`` off, silver and gold reprocess every stored date (all keys
+    include the date, so dates never mix). ``write_mode`` "replace" replaces
+    the dates written and keeps the others; "append" adds rows as they are.
+
     Returns one row per table written with its row count. Gold is skipped when
-    the silver movies or ratings of the date are empty. A missing input table
-    is an error naming it.
+    the silver movies or ratings are empty. A missing input table is an error
+    naming it.
     """
     if layer not in LAYERS + ("all",):
         raise ValueError(f"unknown layer {layer!r}")
+    if write_mode not in ("replace", "append"):
+        raise ValueError(f"unknown write mode {write_mode!r}")
     rows: list[tuple[str, str, int]] = []
     run = LAYERS if layer == "all" else (layer,)
+    read_date = run_date if date_filter else None
+
+    def store(df: DataFrame, path: str) -> int:
+        return write_snapshot(df, path) if write_mode == "replace" else write_append(df, path, [DATE])
 
     if "bronze" in run:
         if not dump_files:
             raise MissingTableError("the bronze layer needs the raw dump files")
-        for name, n in bronze_snapshot(spark, dump_files, f"{warehouse}/bronze", run_date).items():
-            rows.append(("bronze", name, n))
+        for table, path in dump_files.items():
+            name = LENIENT_BRONZE_NAMES[table]
+            df = lenient.stamp_date(read_tsv(spark, path, table), run_date)
+            rows.append(("bronze", name, store(df, f"{warehouse}/bronze/{name}")))
 
     if "silver" in run:
-        b = {t: _read_layer(spark, f"{warehouse}/bronze/{n}", n, run_date) for t, n in LENIENT_BRONZE_NAMES.items()}
+        b = {t: _read_layer(spark, f"{warehouse}/bronze/{n}", n, read_date) for t, n in LENIENT_BRONZE_NAMES.items()}
         movies = lenient.silver_movies(b["title_basics"])
         ratings = lenient.silver_ratings(b["title_ratings"])
         principals = lenient.silver_principals(b["title_principals"])
         names = lenient.silver_names(b["name_basics"])
         for name, df in (("movies", movies), ("ratings", ratings), ("principals", principals), ("names", names)):
-            rows.append(("silver", name, write_snapshot(df, f"{warehouse}/silver/{name}")))
+            rows.append(("silver", name, store(df, f"{warehouse}/silver/{name}")))
         # cast and crew is built from the stored silver tables, not recomputed.
-        p = read_snapshot(spark, f"{warehouse}/silver/principals", schema=principals.schema, run_date=run_date)
-        n = read_snapshot(spark, f"{warehouse}/silver/names", schema=names.schema, run_date=run_date)
-        rows.append(("silver", "cast_crew",
-                     write_snapshot(lenient.silver_cast_crew(p, n), f"{warehouse}/silver/cast_crew")))
+        p = read_snapshot(spark, f"{warehouse}/silver/principals", schema=principals.schema, run_date=read_date)
+        n = read_snapshot(spark, f"{warehouse}/silver/names", schema=names.schema, run_date=read_date)
+        rows.append(("silver", "cast_crew", store(lenient.silver_cast_crew(p, n), f"{warehouse}/silver/cast_crew")))
 
     if "gold" in run:
-        s = {t: _read_layer(spark, f"{warehouse}/silver/{t}", t, run_date) for t in ("movies", "ratings", "cast_crew")}
+        s = {t: _read_layer(spark, f"{warehouse}/silver/{t}", t, read_date) for t in ("movies", "ratings", "cast_crew")}
         if s["movies"].isEmpty() or s["ratings"].isEmpty():
             log.warning("silver movies or ratings of %s are empty; gold is skipped", run_date)
         else:
             pop = lenient.popularity(s["movies"], s["ratings"])
-            rows.append(("gold", "popularity", write_snapshot(pop, f"{warehouse}/gold/popularity")))
-            pop = read_snapshot(spark, f"{warehouse}/gold/popularity", schema=pop.schema, run_date=run_date)
+            rows.append(("gold", "popularity", store(pop, f"{warehouse}/gold/popularity")))
+            pop = read_snapshot(spark, f"{warehouse}/gold/popularity", schema=pop.schema, run_date=read_date)
             outputs = {"top_by_genre": lenient.top_by_genre(pop),
                        "top_directors": lenient.top_directors(s["cast_crew"], pop)}
             for name, df in outputs.items():
-                rows.append(("gold", name, write_snapshot(df, f"{warehouse}/gold/{name}")))
+                rows.append(("gold", name, store(df, f"{warehouse}/gold/{name}")))
             for name in GOLD_TABLES:
                 stored = read_snapshot(spark, f"{warehouse}/gold/{name}", run_date=run_date)
                 export_csv(stored, f"{warehouse}/gold/{name}.csv")

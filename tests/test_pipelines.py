@@ -115,3 +115,20 @@ def test_lenient_layer_needs_its_inputs(spark, tmp_path):
 
 def test_strict_merge_sql_constant_is_a_select():
     assert strict_sql.POPULARITY_STRICT_MERGE_SQL.lstrip().startswith("WITH")
+
+
+def test_lenient_all_dates_and_append_mode(spark, tiny_dumps, tmp_path):
+    wh = str(tmp_path / "wh")
+    day1, day2 = dt.date(2027, 1, 8), dt.date(2027, 1, 9)
+    pipelines.run_lenient(spark, wh, day1, "bronze", tiny_dumps)
+    pipelines.run_lenient(spark, wh, day2, "bronze", tiny_dumps)
+    out = {(r.layer, r.table_name): r.rows_written
+           for r in pipelines.run_lenient(spark, wh, day2, "silver", date_filter=False).collect()}
+    assert out[("silver", "movies")] == 6  # both dates reprocessed, never mixed
+    counts = {(r.table_name, r.ingestion_date): r.row_count for r in pipelines.lenient_table_counts(spark, wh).collect()
+              if r.layer == "silver"}
+    assert counts[("movies", day1)] == counts[("movies", day2)] == 3
+    wh2 = str(tmp_path / "wh2")
+    for _ in range(2):
+        pipelines.run_lenient(spark, wh2, day1, "bronze", tiny_dumps, write_mode="append")
+    assert spark.read.parquet(f"{wh2}/bronze/title_basics").count() == 8
