@@ -40,8 +40,11 @@ def stamp_date(df: DataFrame, run_date: _dt.date) -> DataFrame:
 
 
 def bronze_from_raw(spark: SparkSession, root: str, table: str, run_date: _dt.date) -> DataFrame:
-    """A raw table as the bronze snapshot of ``run_date`` (no landing step)."""
-    return stamp_date(read_raw(spark, root, table), run_date)
+    """A raw table as the bronze snapshot of ``run_date`` (no landing step).
+
+    Cleaning parses every value and sorts map-side before its first shuffle,
+    so an input of only a few splits is spread over the session first."""
+    return stamp_date(read_raw(spark, root, table, spread=True), run_date)
 
 
 # ---------------------------------------------------------------- silver

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -188,9 +189,15 @@ def bronze_refresh_load(spark: SparkSession, root: str, warehouse: str,
     and report overlong rows; one result row per table."""
     rows = []
     for table in RAW_COLUMNS:
-        loaded, rejects = strict.bronze_refresh(read_raw(spark, root, table), table, run_ts)
-        _, n_loaded = publish_version(loaded, f"{warehouse}/bronze/{table}")
-        n_rejected = write_append(rejects, f"{warehouse}/bronze/_rejects", ["table_name"])
+        # Spread once (a small input arrives as one split, and the Parquet
+        # encoding is the heavy part) and keep it for both outputs.
+        raw = read_raw(spark, root, table, spread=True).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            loaded, rejects = strict.bronze_refresh(raw, table, run_ts)
+            _, n_loaded = publish_version(loaded, f"{warehouse}/bronze/{table}")
+            n_rejected = write_append(rejects, f"{warehouse}/bronze/_rejects", ["table_name"])
+        finally:
+            raw.unpersist()
         rows.append((table, n_loaded, n_rejected))
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 

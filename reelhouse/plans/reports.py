@@ -366,9 +366,9 @@ def approx_top_credited_people_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_titles_job(spark: SparkSession, root: str) -> DataFrame:
-    """Seeded sample taken on the file scan itself, whose row order is fixed, so
-    a recomputed task draws the same rows."""
-    return sample_titles(read_raw(spark, root, "title_basics", spread=False))
+    """Seeded sample taken on the file scan itself (no shuffle before it), whose
+    row order is fixed, so a recomputed task draws the same rows."""
+    return sample_titles(read_raw(spark, root, "title_basics"))
 
 
 def raw_key_check_job(spark: SparkSession, root: str) -> DataFrame:

@@ -37,11 +37,11 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
-               spread: bool = True) -> DataFrame:
+               spread: bool = False) -> DataFrame:
     """Read the Parquet table ``name`` under ``root``; a missing table is an error
-    naming it. ``columns`` prunes the scan to the columns a job needs, and a scan
-    with only a few splits is spread over the session unless ``spread`` is off
-    (for work that depends on the scan's row order, such as seeded sampling)."""
+    naming it. ``columns`` prunes the scan to the columns a job needs. With
+    ``spread`` a scan of only a few splits is spread over the session first,
+    for jobs that do heavy per-row work before their first shuffle."""
     path = table_path(root, name)
     try:
         df = spark.read.parquet(path)
@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return spread_small_input(df) if spread else df
 
 
-def read_raw(spark: SparkSession, root: str, table: str, spread: bool = True) -> DataFrame:
+def read_raw(spark: SparkSession, root: str, table: str, spread: bool = False) -> DataFrame:
     """A raw dump table (all strings) in its declared column order."""
     return read_table(spark, root, table, RAW_COLUMNS[table], spread)
 
