@@ -145,6 +145,7 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered line, classified, with its re-delivery flag."""
     return parse_lines(_lines(spark, root))
 
 
@@ -160,8 +161,10 @@ def quarantine_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness of each delivered dump file and day."""
     return reconcile_files(_lines(spark, root))
 
 
 def rating_day_over_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Titles whose delivered rating or votes changed from the day before."""
     return rating_day_over_day(_lines(spark, root))

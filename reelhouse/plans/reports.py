@@ -270,98 +270,120 @@ def _lf(spark, root, run_date):
 
 
 def genre_summary_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Per genre of the run date's movies: movies, rated movies, mean rating, total votes."""
     f = _lf(spark, root, run_date)
     return genre_summary(f.movies, f.ratings)
 
 
 def year_genre_popularity_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Popularity by release year and genre for the run date."""
     return year_genre_popularity(_lf(spark, root, run_date).popularity)
 
 
 def genre_pairs_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Pairs of genres listed together on the run date's movies."""
     return genre_pairs(_lf(spark, root, run_date).movies)
 
 
 def director_best_movie_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Each director's best-scoring movie of the run date."""
     f = _lf(spark, root, run_date)
     return director_best_movie(f.cast_crew, f.popularity)
 
 
 def director_genre_affinity_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Each director's most frequent genre of the run date."""
     f = _lf(spark, root, run_date)
     return director_genre_affinity(f.cast_crew, f.movies)
 
 
 def person_career_span_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """First and last year and movie count per credited person."""
     f = _lf(spark, root, run_date)
     return person_career_span(f.cast_crew, f.movies)
 
 
 def person_credit_counts_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Credits and distinct titles per person and category."""
     return person_credit_counts(_lf(spark, root, run_date).principals)
 
 
 def title_credit_summary_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Credits, people, directors and position gaps per title."""
     return title_credit_summary(_lf(spark, root, run_date).principals)
 
 
 def actor_director_pairs_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Director and actor pairs sharing at least two titles."""
     return actor_director_pairs(_lf(spark, root, run_date).cast_crew)
 
 
 def knownfor_unresolved_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """People whose known-for titles are missing from the title dump."""
     return knownfor_unresolved(_lf(spark, root, run_date).names, read_raw(spark, root, "title_basics"))
 
 
 def profession_counts_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """People per listed profession."""
     return profession_counts(_lf(spark, root, run_date).names)
 
 
 def namesake_report_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Names held by several distinct people."""
     return namesake_report(_lf(spark, root, run_date).names)
 
 
 def vote_bucket_counts_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Rated titles per power of ten of their votes, with mean rating."""
     return vote_bucket_counts(_lf(spark, root, run_date).ratings)
 
 
 def approx_distinct_people_per_genre_job(spark: SparkSession, root: str,
                                          run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Estimated distinct people credited per genre."""
     f = _lf(spark, root, run_date)
     return approx_distinct_people_per_genre(f.cast_crew, f.movies)
 
 
 def runtime_by_genre_job(spark: SparkSession, root: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Runtime statistics per genre of validated movies."""
     return runtime_by_genre(StrictFrames(spark, root, run_ts).movies)
 
 
 def approx_runtime_quantiles_job(spark: SparkSession, root: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Approximate median and 90th percentile runtime per genre."""
     return approx_runtime_quantiles(StrictFrames(spark, root, run_ts).movies)
 
 
 def null_marker_audit_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE,
                           run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Marker and NULL counts in four cleaned columns."""
     s, lf = StrictFrames(spark, root, run_ts), _lf(spark, root, run_date)
     return null_marker_audit(s.movies, lf.movies, s.cast_crew, lf.names)
 
 
 def title_type_decade_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles per title type and decade, from the raw dump."""
     return title_type_decade_counts(read_raw(spark, root, "title_basics"))
 
 
 def multi_role_credits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Title and person pairs credited in two or more roles."""
     return multi_role_credits(read_raw(spark, root, "title_principals"))
 
 
 def orphan_credit_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Credits whose person is missing from the people dump."""
     return orphan_credit_report(read_raw(spark, root, "title_principals"), read_raw(spark, root, "name_basics"))
 
 
 def orphan_rating_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings whose title is missing from the title dump."""
     return orphan_rating_report(read_raw(spark, root, "title_ratings"), read_raw(spark, root, "title_basics"))
 
 
 def approx_top_credited_people_job(spark: SparkSession, root: str) -> DataFrame:
+    """People holding at least half a percent of all credit rows."""
     return approx_top_credited_people(read_raw(spark, root, "title_principals"))
 
 
