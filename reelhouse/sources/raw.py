@@ -28,8 +28,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     already arriving in many splits are left as they are, so a large table
     never pays for an extra shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < min(target, FEW_SPLITS):
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if splits < min(target, FEW_SPLITS):
         # Hash of the whole row: deterministic on retries without the local
         # sort that a round-robin repartition needs.
         return df.repartition(target, *[F.col(c) for c in df.columns])
