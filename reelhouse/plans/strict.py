@@ -90,8 +90,10 @@ def staged_movies(titles: DataFrame) -> DataFrame:
         "tconst", "primaryTitle", "startYear", "runtimeMinutes", "genres")
 
 
-def silver_movies(titles: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Most complete raw row per movie id, then validated year, runtime and title."""
+def silver_movies(titles: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS, min_year: int = MIN_YEAR,
+                  min_runtime: int = 1) -> DataFrame:
+    """Most complete raw row per movie id, then validated year, runtime and title
+    (year >= ``min_year``, runtime >= ``min_runtime``, title 1 to 1000 long)."""
     staged = staged_movies(titles)
     title_present = (F.col("primaryTitle").isNotNull() & (F.col("primaryTitle") != "")).cast("int")
     score = title_present + _present("startYear") + _present("runtimeMinutes") + _present("genres")
@@ -101,7 +103,7 @@ def silver_movies(titles: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> D
     typed = best.select("tconst", "primaryTitle", "genres",
                         parse_int("startYear", strip_spaces=True).alias("year"),
                         parse_int("runtimeMinutes", strip_spaces=True).alias("runtime_minutes"))
-    valid = typed.where((F.col("year") >= MIN_YEAR) & (F.col("runtime_minutes") > 0)
+    valid = typed.where((F.col("year") >= min_year) & (F.col("runtime_minutes") >= min_runtime)
                         & text_length("primaryTitle").between(1, MAX_TITLE_LENGTH))
     return valid.select(F.col("tconst").alias("movie_id"), F.col("primaryTitle").alias("title"), "year",
                         "runtime_minutes", F.nullif(F.col("genres"), F.lit(MARKER)).alias("genres"),
