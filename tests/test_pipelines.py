@@ -132,3 +132,26 @@ def test_lenient_all_dates_and_append_mode(spark, tiny_dumps, tmp_path):
     for _ in range(2):
         pipelines.run_lenient(spark, wh2, day1, "bronze", tiny_dumps, write_mode="append")
     assert spark.read.parquet(f"{wh2}/bronze/title_basics").count() == 8
+
+
+def test_verbatim_read_fills_markers(spark, tiny_dumps):
+    from reelhouse.sources.raw import read_tsv_verbatim
+    rows = {r.tconst: r for r in read_tsv_verbatim(spark, tiny_dumps["title_basics"], "title_basics").collect()}
+    assert rows["tt3"].runtimeMinutes == "\\N" and rows["tt4"].genres == "\\N"
+    assert rows["tt1"].primaryTitle == '"Alpha' and rows["tt2"].primaryTitle == "None"
+
+
+def test_empty_dump_keeps_stored_dates(spark, tiny_dumps, tmp_path):
+    bronze = str(tmp_path / "bronze")
+    day1, day2 = dt.date(2027, 1, 8), dt.date(2027, 1, 9)
+    pipelines.bronze_snapshot(spark, tiny_dumps, bronze, day1)
+    empty = {"title_basics": str(tmp_path / "empty" / "title_basics.tsv.gz")}
+    # A header-only dump file, made up for this test.
+    _write_tsv_gz(empty["title_basics"], [
+        "tconst\ttitleType\tprimaryTitle\toriginalTitle\tisAdult\tstartYear\tendYear\truntimeMinutes\tgenres"])
+    written = pipelines.bronze_snapshot(spark, empty, bronze, day1)
+    assert written == {"title_basics": 0}
+    pipelines.bronze_snapshot(spark, tiny_dumps, bronze, day2)
+    counts = {(r.table_name, r.ingestion_date): r.row_count
+              for r in pipelines.bronze_snapshot_counts(spark, bronze).collect()}
+    assert counts[("title_basics", day1)] == counts[("title_basics", day2)] == 4
