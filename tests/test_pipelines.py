@@ -155,3 +155,16 @@ def test_empty_dump_keeps_stored_dates(spark, tiny_dumps, tmp_path):
     counts = {(r.table_name, r.ingestion_date): r.row_count
               for r in pipelines.bronze_snapshot_counts(spark, bronze).collect()}
     assert counts[("title_basics", day1)] == counts[("title_basics", day2)] == 4
+
+
+def test_second_daily_run_upserts_into_the_first(spark, tmp_path):
+    root = data_dir("sf0.001")
+    warehouse = str(tmp_path / "wh")
+    pipelines.run_strict_daily(spark, root, warehouse, dt.datetime(2027, 1, 10))
+    second = {(r.layer, r.table_name): r.row_count
+              for r in pipelines.run_strict_daily(spark, root, warehouse, dt.datetime(2027, 1, 11)).collect()}
+    popularity = read_latest(spark, f"{warehouse}/gold/movie_popularity")
+    assert_matches_sql(popularity.select(*strict.merge_rerun_job(spark, root).columns),
+                       strict_sql.STRICT_MERGE_RERUN_SQL, root)
+    log = spark.read.parquet(f"{warehouse}/silver/error_log")
+    assert log.count() == 2 * second[("silver", "error_log")]
