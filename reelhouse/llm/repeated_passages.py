@@ -234,15 +234,13 @@ def without_repeats(docs: DataFrame, length: int = 200, anchor: int = 128, text:
     the first included, overlapping ones too; matches end with the text. Equal rows are copies of each other.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "repeated-passages")
-    keyed = docs.withColumn("row", F.xxhash64(*docs.columns)) if "row" not in docs.columns else None
-    if keyed is None:
-        raise ValueError("the column name 'row' is taken")
+    keyed = docs.withColumn("_row", F.xxhash64(*(c for c, kind in docs.dtypes if "map<" not in kind)))
     data = F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data")
-    (find_anchors(keyed.select("row", data), length, anchor)
+    (find_anchors(keyed.select(F.col("_row").alias("row"), data), length, anchor)
      .groupBy("row").agg(F.collect_set(F.struct("place", "key", "whole", "sorts", "hot")).alias("marks"))
      .write.parquet(f"{folder}/anchors"))
     marks = spark.read.parquet(f"{folder}/anchors")
-    marked = keyed.select("row", data).join(marks, "row")
+    marked = keyed.select(F.col("_row").alias("row"), data).join(marks, "row")
     spans = (repeated_spans(surroundings(marked, length, anchor), length, anchor)
              .groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
     spans.write.parquet(f"{folder}/spans")
@@ -251,13 +249,13 @@ def without_repeats(docs: DataFrame, length: int = 200, anchor: int = 128, text:
         (m["place"] - side).cast("long").alias("start"), (m["place"] + length).cast("long").alias("stop")))
     none = F.array().cast("array<struct<start:bigint,stop:bigint>>")
     known = marks.select("row", equal.alias("equal")).join(spark.read.parquet(f"{folder}/spans"), "row", "full").select(
-        "row", F.concat(F.coalesce("equal", none), F.coalesce("spans", none)).alias("spans"))
-    joined = keyed.join(known, "row", "left").drop("row")
+        F.col("row").alias("_row"), F.concat(F.coalesce("equal", none), F.coalesce("spans", none)).alias("_spans"))
+    joined = keyed.join(known, "_row", "left").drop("_row")
 
     def make():
         def compute(part):
             out = []
-            for whole, found in zip(part.column(text).to_pylist(), part.column("spans").to_pylist()):
+            for whole, found in zip(part.column(text).to_pylist(), part.column("_spans").to_pylist()):
                 whole, at, removed, runs, pieces = (whole or "").encode(), 0, 0, 0, []
                 end = -1
                 for start, stop in sorted((max(0, s["start"]), min(len(whole), s["stop"])) for s in found or ()):
@@ -271,7 +269,7 @@ def without_repeats(docs: DataFrame, length: int = 200, anchor: int = 128, text:
         return compute
 
     fields = [StructField(rest, BinaryType())] + [StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
-    return with_columns(joined, fields, make).drop("spans")
+    return with_columns(joined, fields, make).drop("_spans")
 
 
 def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:
