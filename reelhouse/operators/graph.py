@@ -24,57 +24,59 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
 
 
-def connected_components(edges: DataFrame, group: str, member: str, max_iterations: int = 100) -> DataFrame:
+def linked_components(links: DataFrame) -> DataFrame:
+    """Component of every node of ``links`` (columns ``a`` and ``b``): its smallest node.
+
+    Each round ties the larger neighbours of every node to the smallest one around it,
+    then the smaller ones. Long paths fold up, so the number of rounds grows with the
+    logarithm of their length; the rounds end when no link changes.
+    """
+    _ensure_checkpoint_dir(links.sparkSession)
+    order = lambda df: df.where("a != b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    current, last = order(links).checkpoint(), None
+    while True:
+        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        larger = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        larger = order(larger).checkpoint()
+        nearest = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = larger.join(nearest, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        current = order(smaller.unionByName(nearest.select("a", F.col("least").alias("b")))).checkpoint()
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == last:
+            return nodes.join(current, nodes["node"] == current["a"], "left").select(
+                "node", F.coalesce("b", "node").alias("component"))
+        last = state
+
+
+def connected_components(edges: DataFrame, group: str, member: str) -> DataFrame:
     """Component of every member: the smallest member id reachable through
     shared groups, and the component's size.
 
-    ``edges`` holds one row per (group, member). Labels flow member -> group
-    -> member as minimum aggregates (combined map-side, so a group or member
-    with many rows costs one partial value per task).
+    ``edges`` holds one row per (group, member); rows with a null are left out.
+    Every member is tied to the smallest one of each of its groups, which links
+    the same members as all pairs would.
     """
-    spark = edges.sparkSession
-    _ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(group).alias("g"), F.col(member).alias("m")).where(
-        F.col("g").isNotNull() & F.col("m").isNotNull()).distinct().checkpoint()
-    labels = e.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
-    for _ in range(max_iterations):
-        group_min = e.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
-        reach = e.join(group_min, "g").groupBy("m").agg(F.min("gl").alias("cl"))
-        new = (labels.join(reach, "m", "left")
-               .select("m", F.least(F.col("label"), F.coalesce("cl", "label")).alias("label"),
-                       (F.col("cl") < F.col("label")).alias("moved"))
-               .checkpoint())
-        changed = new.where(F.col("moved")).count()
-        labels = new.drop("moved")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} iterations")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(F.col("m").alias(member), F.col("label").alias("component"),
-                                               "component_size")
+    e = edges.select(F.col(group).alias("g"), F.col(member).alias("a")).dropna().distinct()
+    labels = linked_components(e.join(e.groupBy("g").agg(F.min("a").alias("b")), "g").select("a", "b"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias(member), "component", "component_size")
 
 
-def hops_from(edges: DataFrame, group: str, member: str, source: str, max_iterations: int = 1000) -> DataFrame:
+def hops_from(edges: DataFrame, group: str, member: str, source: str) -> DataFrame:
     """Fewest shared-group steps from ``source`` to every reachable member
-    (breadth-first, one member -> group -> member step per iteration)."""
+    (breadth-first, one member -> group -> member step per iteration, until no new member is reached)."""
     spark = edges.sparkSession
     _ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(group).alias("g"), F.col(member).alias("m")).where(
-        F.col("g").isNotNull() & F.col("m").isNotNull()).distinct().checkpoint()
+    e = edges.select(F.col(group).alias("g"), F.col(member).alias("m")).dropna().distinct().checkpoint()
     seen = e.where(F.col("m") == source).select("m").distinct().withColumn("hops", F.lit(0)).checkpoint()
-    if seen.isEmpty():
-        return spark.createDataFrame([], f"{member} string, hops int")
-    frontier = seen.select("m")
-    seen_groups = spark.createDataFrame([], "g string")
-    for k in range(1, max_iterations + 1):
+    frontier, seen_groups, steps = seen.select("m"), e.select("g").limit(0), 0
+    while not frontier.isEmpty():
+        steps += 1
         groups = e.join(frontier, "m").select("g").distinct().join(seen_groups, "g", "left_anti").checkpoint()
-        if groups.isEmpty():
-            break
         seen_groups = seen_groups.unionByName(groups).checkpoint()
-        reached = e.join(groups, "g").select("m").distinct().join(seen.select("m"), "m", "left_anti").checkpoint()
-        if reached.isEmpty():
-            break
-        seen = seen.unionByName(reached.withColumn("hops", F.lit(k))).checkpoint()
-        frontier = reached
+        frontier = e.join(groups, "g").select("m").distinct().join(seen.select("m"), "m", "left_anti").checkpoint()
+        seen = seen.unionByName(frontier.withColumn("hops", F.lit(steps))).checkpoint()
     return seen.select(F.col("m").alias(member), F.col("hops").cast("int"))

@@ -59,3 +59,12 @@ def test_small_graph_with_isolated_member(spark):
     cc = {r.m: (r.component, r.component_size) for r in connected_components(edges, "g", "m").collect()}
     assert cc == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1)}
     assert {r.m: r.hops for r in hops_from(edges, "g", "m", "c").collect()} == {"c": 0, "b": 1, "a": 2}
+
+
+def test_long_chain_is_followed_to_its_end(spark):
+    # Made-up memberships: 120 people, each sharing one title with the next.
+    edges = spark.createDataFrame([(f"t{i}", f"p{j:03}") for i in range(119) for j in (i, i + 1)], "g string, m string")
+    components = connected_components(edges, "g", "m").collect()
+    assert len(components) == 120
+    assert {(r.component, r.component_size) for r in components} == {("p000", 120)}
+    assert {r.m: r.hops for r in hops_from(edges, "g", "m", "p000").collect()} == {f"p{j:03}": j for j in range(120)}
