@@ -139,9 +139,7 @@ def surroundings(marked: DataFrame, length: int, anchor: int) -> DataFrame:
         for part in slices(batches):
             out = {"key": [], "row": [], "place": [], "before": [], "after": []}
             for row, data, marks in zip(*(part.column(c).to_pylist() for c in ("row", "data", "marks"))):
-                for mark in marks or ():
-                    if not mark["sorts"]:
-                        continue
+                for mark in marks:
                     at, key = mark["place"], mark["key"]
                     before, after = data[max(0, at - side):at], data[at + anchor:at + length]
                     keys = [key]
@@ -240,7 +238,8 @@ def without_repeats(docs: DataFrame, length: int = 200, anchor: int = 128, text:
      .groupBy("row").agg(F.collect_set(F.struct("place", "key", "whole", "sorts", "hot")).alias("marks"))
      .write.parquet(f"{folder}/anchors"))
     marks = spark.read.parquet(f"{folder}/anchors")
-    marked = keyed.select(F.col("_row").alias("row"), data).join(marks, "row")
+    differ = marks.select("row", F.filter("marks", lambda m: m["sorts"]).alias("marks")).where("size(marks) > 0")
+    marked = keyed.select(F.col("_row").alias("row"), data).join(differ, "row")
     spans = (repeated_spans(surroundings(marked, length, anchor), length, anchor)
              .groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
     spans.write.parquet(f"{folder}/spans")
@@ -254,18 +253,22 @@ def without_repeats(docs: DataFrame, length: int = 200, anchor: int = 128, text:
 
     def make():
         def compute(part):
+            found = part.column("_spans")
+            ends = np.cumsum(found.value_lengths().fill_null(0).to_numpy())
+            flat = found.flatten()
+            starts, stops = (flat.field(name).to_numpy(zero_copy_only=False) for name in ("start", "stop"))
             out = []
-            for whole, found in zip(part.column(text).to_pylist(), part.column("_spans").to_pylist()):
-                whole, at, removed, runs, pieces = (whole or "").encode(), 0, 0, 0, []
-                end = -1
-                for start, stop in sorted((max(0, s["start"]), min(len(whole), s["stop"])) for s in found or ()):
-                    if start > end:
-                        runs += 1
-                        pieces.append(whole[at:start])
-                    removed += max(0, stop - max(start, at))
-                    at = end = max(at, stop)
-                out.append((b"".join(pieces) + whole[at:], len(whole), removed, runs))
+            for whole, a, b in zip(part.column(text).to_pylist(), np.append(0, ends[:-1]), ends):
+                whole = (whole or "").encode()
+                order = np.argsort(starts[a:b], kind="stable")
+                start = np.maximum(starts[a:b][order], 0)
+                stop = np.maximum.accumulate(np.minimum(stops[a:b][order], len(whole)))
+                first = np.append(True, start[1:] > stop[:-1])[:len(start)]  # begins a removed run
+                start, stop = start[first].tolist(), stop[np.append(first[1:], True)[:len(stop)]].tolist()
+                rest = b"".join([whole[i:j] for i, j in zip([0, *stop], [*start, len(whole)])])
+                out.append((rest, len(whole), len(whole) - len(rest), len(start)))
             return [pa.array(c, t) for c, t in zip(zip(*out), (pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
+
         return compute
 
     fields = [StructField(rest, BinaryType())] + [StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
