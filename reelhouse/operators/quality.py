@@ -68,8 +68,8 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
         [], cols, "column_name", "value")
     v = F.col("value")
-    blank = v.rlike("^ *$")
-    padded = ~blank & (v != F.lit(MARKER)) & v.rlike(r"^[ \t]|[ \t]$")
+    blank = v.rlike(r"^ *\z")
+    padded = ~blank & (v != F.lit(MARKER)) & v.rlike(r"^[ \t]|[ \t]\z")
     return long.groupBy("column_name").agg(
         F.count_if(v.isNull()).alias("null_cells"),
         F.count_if(v == F.lit(MARKER)).alias("marker_cells"),

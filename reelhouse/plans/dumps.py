@@ -157,7 +157,7 @@ def quarantine_job(spark: SparkSession, root: str) -> DataFrame:
         write_snapshot(loadable_rows(lines, ds), f"{base}/loaded/{table}", date_col="dump_date")
     q = quarantine(lines)
     write_snapshot(q, f"{base}/quarantine", date_col="dump_date")
-    return spark.read.parquet(f"{base}/quarantine").select(*q.columns)
+    return read_snapshot(spark, f"{base}/quarantine", schema=q.schema).select(*q.columns)
 
 
 def reconcile_job(spark: SparkSession, root: str) -> DataFrame:

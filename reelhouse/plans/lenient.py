@@ -40,11 +40,8 @@ def stamp_date(df: DataFrame, run_date: _dt.date) -> DataFrame:
 
 
 def bronze_from_raw(spark: SparkSession, root: str, table: str, run_date: _dt.date) -> DataFrame:
-    """A raw table as the bronze snapshot of ``run_date`` (no landing step).
-
-    Cleaning parses every value and sorts map-side before its first shuffle,
-    so an input of only a few splits is spread over the session first."""
-    return stamp_date(read_raw(spark, root, table, spread=True), run_date)
+    """A raw table as the bronze snapshot of ``run_date`` (no landing step)."""
+    return stamp_date(read_raw(spark, root, table), run_date)
 
 
 # ---------------------------------------------------------------- silver
@@ -84,16 +81,16 @@ def silver_cast_crew(principals: DataFrame, names: DataFrame) -> DataFrame:
     """Credits of known people, one row per title and person.
 
     A person holding several credits on one title keeps the role 'director'
-    if any, else the smallest role, NULL last.
+    if any, else the smallest role, NULL last. The role is chosen before the join,
+    so that the credits of one busy person are not gathered for it.
     """
     credits = principals.select(F.col("tconst").alias("movie_id"), F.col("nconst").alias("person_id"),
                                 F.col("category").alias("role"), DATE)
     people = names.select(F.col("nconst").alias("person_id"), F.col("primaryName").alias("person_name"), DATE)
-    joined = credits.join(people, ["person_id", DATE], "inner")
     is_director = F.coalesce(F.col("role") == "director", F.lit(False))
-    best = keep_best_per_key(joined, ["movie_id", "person_id", DATE],
+    best = keep_best_per_key(credits, ["movie_id", "person_id", DATE],
                              [is_director.desc(), F.col("role").asc_nulls_last()])
-    return best.select("movie_id", "person_id", "person_name", "role", DATE)
+    return best.join(people, ["person_id", DATE], "inner").select("movie_id", "person_id", "person_name", "role", DATE)
 
 
 # ---------------------------------------------------------------- gold

@@ -15,7 +15,6 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,10 +87,22 @@ def bronze_snapshot_counts(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- lenient run
 
-def _read_layer(spark: SparkSession, path: str, name: str, run_date: _dt.date | None) -> DataFrame:
+def _read_layer(spark: SparkSession, path: str, name: str, schema: T.StructType, run_date: _dt.date | None) -> DataFrame:
     if not path_exists(spark, path):
         raise MissingTableError(f"input table {name!r} not found at {path}")
-    return read_snapshot(spark, path, run_date=run_date)
+    return read_snapshot(spark, path, schema=schema, run_date=run_date)
+
+
+def layer_schemas(spark: SparkSession) -> dict[str, T.StructType]:
+    """Columns of the stored silver and gold tables, so that empty ones can be read."""
+    b = {t: spark.createDataFrame([], bronze_schema(t)) for t in RAW_COLUMNS}
+    principals, names = lenient.silver_principals(b["title_principals"]), lenient.silver_names(b["name_basics"])
+    silver = {"movies": lenient.silver_movies(b["title_basics"]), "ratings": lenient.silver_ratings(b["title_ratings"]),
+              "principals": principals, "names": names, "cast_crew": lenient.silver_cast_crew(principals, names)}
+    popularity = lenient.popularity(silver["movies"], silver["ratings"])
+    gold = {"popularity": popularity, "top_by_genre": lenient.top_by_genre(popularity),
+            "top_directors": lenient.top_directors(silver["cast_crew"], popularity)}
+    return {name: df.schema for name, df in {**silver, **gold}.items()}
 
 
 def run_lenient(spark: SparkSession, warehouse: str, run_date: _dt.date = DEFAULT_RUN_DATE,
@@ -115,9 +126,14 @@ def run_lenient(spark: SparkSession, warehouse: str, run_date: _dt.date = DEFAUL
     rows: list[tuple[str, str, int]] = []
     run = LAYERS if layer == "all" else (layer,)
     read_date = run_date if date_filter else None
+    schemas = layer_schemas(spark)
 
-    def store(df: DataFrame, path: str) -> int:
-        return write_snapshot(df, path) if write_mode == "replace" else write_append(df, path, [DATE])
+    def store(df: DataFrame, path: str, dates: list | None = None) -> int:
+        return write_snapshot(df, path, dates=dates) if write_mode == "replace" else write_append(df, path, [DATE])
+
+    def dates_of(df: DataFrame) -> list:
+        """The dates this run processes: one, or the few that are stored."""
+        return [run_date] if date_filter else [r[0] for r in df.select(DATE).distinct().collect()]
 
     if "bronze" in run:
         if not dump_files:
@@ -128,32 +144,34 @@ def run_lenient(spark: SparkSession, warehouse: str, run_date: _dt.date = DEFAUL
             rows.append(("bronze", name, store(df, f"{warehouse}/bronze/{name}")))
 
     if "silver" in run:
-        b = {t: _read_layer(spark, f"{warehouse}/bronze/{n}", n, read_date) for t, n in LENIENT_BRONZE_NAMES.items()}
+        b = {t: _read_layer(spark, f"{warehouse}/bronze/{n}", n, bronze_schema(t), read_date) for t, n in LENIENT_BRONZE_NAMES.items()}
+        dates = dates_of(b["title_basics"])
         movies = lenient.silver_movies(b["title_basics"])
         ratings = lenient.silver_ratings(b["title_ratings"])
         principals = lenient.silver_principals(b["title_principals"])
         names = lenient.silver_names(b["name_basics"])
         for name, df in (("movies", movies), ("ratings", ratings), ("principals", principals), ("names", names)):
-            rows.append(("silver", name, store(df, f"{warehouse}/silver/{name}")))
+            rows.append(("silver", name, store(df, f"{warehouse}/silver/{name}", dates)))
         # cast and crew is built from the stored silver tables, not recomputed.
         p = read_snapshot(spark, f"{warehouse}/silver/principals", schema=principals.schema, run_date=read_date)
         n = read_snapshot(spark, f"{warehouse}/silver/names", schema=names.schema, run_date=read_date)
-        rows.append(("silver", "cast_crew", store(lenient.silver_cast_crew(p, n), f"{warehouse}/silver/cast_crew")))
+        rows.append(("silver", "cast_crew", store(lenient.silver_cast_crew(p, n), f"{warehouse}/silver/cast_crew", dates)))
 
     if "gold" in run:
-        s = {t: _read_layer(spark, f"{warehouse}/silver/{t}", t, read_date) for t in ("movies", "ratings", "cast_crew")}
+        s = {t: _read_layer(spark, f"{warehouse}/silver/{t}", t, schemas[t], read_date) for t in ("movies", "ratings", "cast_crew")}
         if s["movies"].isEmpty() or s["ratings"].isEmpty():
             log.warning("silver movies or ratings of %s are empty; gold is skipped", run_date)
         else:
+            dates = dates_of(s["movies"])
             pop = lenient.popularity(s["movies"], s["ratings"])
-            rows.append(("gold", "popularity", store(pop, f"{warehouse}/gold/popularity")))
+            rows.append(("gold", "popularity", store(pop, f"{warehouse}/gold/popularity", dates)))
             pop = read_snapshot(spark, f"{warehouse}/gold/popularity", schema=pop.schema, run_date=read_date)
             outputs = {"top_by_genre": lenient.top_by_genre(pop),
                        "top_directors": lenient.top_directors(s["cast_crew"], pop)}
             for name, df in outputs.items():
-                rows.append(("gold", name, store(df, f"{warehouse}/gold/{name}")))
+                rows.append(("gold", name, store(df, f"{warehouse}/gold/{name}", dates)))
             for name in GOLD_TABLES:
-                stored = read_snapshot(spark, f"{warehouse}/gold/{name}", run_date=run_date)
+                stored = read_snapshot(spark, f"{warehouse}/gold/{name}", schema=schemas[name], run_date=run_date)
                 export_csv(stored, f"{warehouse}/gold/{name}.csv")
 
     return spark.createDataFrame(rows, RESULT_SCHEMA)
@@ -161,14 +179,14 @@ def run_lenient(spark: SparkSession, warehouse: str, run_date: _dt.date = DEFAUL
 
 def lenient_table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Rows per stored lenient table and ingestion date, over all layers."""
-    out = None
+    out, schemas, raw = None, layer_schemas(spark), {n: t for t, n in LENIENT_BRONZE_NAMES.items()}
     for layer, names in (("bronze", LENIENT_BRONZE_NAMES.values()), ("silver", SILVER_TABLES),
                          ("gold", GOLD_TABLES)):
         for name in names:
             path = f"{warehouse}/{layer}/{name}"
             if not path_exists(spark, path):
                 continue
-            part = (spark.read.parquet(path).groupBy(DATE).agg(F.count(F.lit(1)).alias("row_count"))
+            part = (read_snapshot(spark, path, schema=schemas[name] if name in schemas else bronze_schema(raw[name])).groupBy(DATE).agg(F.count(F.lit(1)).alias("row_count"))
                     .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), DATE, "row_count"))
             out = part if out is None else out.unionByName(part)
     return out
@@ -189,15 +207,9 @@ def bronze_refresh_load(spark: SparkSession, root: str, warehouse: str,
     and report overlong rows; one result row per table."""
     rows = []
     for table in RAW_COLUMNS:
-        # Spread once (a small input arrives as one split, and the Parquet
-        # encoding is the heavy part) and keep it for both outputs.
-        raw = read_raw(spark, root, table, spread=True).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            loaded, rejects = strict.bronze_refresh(raw, table, run_ts)
-            _, n_loaded = publish_version(loaded, f"{warehouse}/bronze/{table}")
-            n_rejected = write_append(rejects, f"{warehouse}/bronze/_rejects", ["table_name"])
-        finally:
-            raw.unpersist()
+        loaded, rejects = strict.bronze_refresh(read_raw(spark, root, table), table, run_ts)
+        _, n_loaded = publish_version(loaded, f"{warehouse}/bronze/{table}")
+        n_rejected = write_append(rejects, f"{warehouse}/bronze/_rejects", ["table_name"])
         rows.append((table, n_loaded, n_rejected))
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
@@ -258,7 +270,7 @@ def run_strict_daily(spark: SparkSession, root: str, warehouse: str,
         counts.append(("gold", "director_analytics_table", n))
     except Exception as exc:
         failure = spark.createDataFrame(
-            [(strict.PROC_NAME, None, f"run failed: {type(exc).__name__}: {exc}"[:4000], run_ts)],
+            [(strict.PROC_NAME, None, f"run failed: {type(exc).__name__}: {exc}", run_ts)],
             strict.ERROR_LOG_SCHEMA)
         write_append(failure, error_log)
         log.error("strict daily run failed: %s", exc)

@@ -42,11 +42,10 @@ def genre_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def year_genre_popularity(pop: DataFrame) -> DataFrame:
-    """Per release year and genre: movies, scored movies, mean and best score."""
+    """Per release year and genre: movies, mean and best score."""
     per_genre = _distinct_genres(pop.select("movie_id", "year", "popularity_score", "genres"))
     return per_genre.groupBy("year", "genre").agg(
         F.count(F.lit(1)).alias("movies"),
-        F.count("popularity_score").alias("scored_movies"),
         F.avg("popularity_score").alias("avg_popularity"),
         F.max("popularity_score").alias("max_popularity"))
 
@@ -59,7 +58,7 @@ def genre_pairs(movies: DataFrame) -> DataFrame:
     arr = F.array_sort(F.filter(F.array_distinct("genres"), lambda g: g != ""))
     lists = movies.select(arr.alias("g"))
     pairs = lists.select(F.posexplode("g").alias("i", "genre_a"), "g").select(
-        "genre_a", F.explode(F.slice("g", F.col("i") + 2, F.lit(1_000_000))).alias("genre_b"))
+        "genre_a", F.explode(F.slice("g", F.col("i") + 2, F.size("g"))).alias("genre_b"))
     return pairs.groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("movies"))
 
 
@@ -165,12 +164,8 @@ def vote_bucket_counts(ratings: DataFrame) -> DataFrame:
     floating-point logarithm); titles without votes fall in a NULL bucket.
     """
     bucket = F.when(F.col("numVotes") >= 1, F.length(F.col("numVotes").cast("string")) - 1)
-    return (ratings.withColumn("vote_bucket", bucket.cast("int"))
-            .groupBy("vote_bucket")
-            .agg(F.count(F.lit(1)).alias("titles"), F.avg("averageRating").alias("avg_rating"))
-            .select("vote_bucket",
-                    F.when(F.col("vote_bucket").isNotNull(), F.pow(F.lit(10), F.col("vote_bucket")))
-                    .cast("bigint").alias("min_votes"), "titles", "avg_rating"))
+    return ratings.groupBy(bucket.cast("int").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("titles"), F.avg("averageRating").alias("avg_rating"))
 
 
 def approx_distinct_people_per_genre(cast_crew: DataFrame, movies: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -217,7 +212,7 @@ def title_type_decade_counts(titles: DataFrame) -> DataFrame:
     """Distinct titles per trimmed title type and decade of first release."""
     tt = F.trim("titleType")
     year = F.trim("startYear")
-    decade = F.when(year.rlike("^[0-9]+$"), (year.try_cast("int") / 10).cast("int") * 10)
+    decade = F.when(year.rlike(r"^[0-9]+\z"), (year.try_cast("int") / 10).cast("int") * 10)
     return (titles.select("tconst", F.when(tt != MARKER, tt).alias("title_type"), decade.alias("decade"))
             .groupBy("title_type", "decade").agg(F.count_distinct("tconst").alias("titles")))
 

@@ -14,7 +14,7 @@ GROUP BY g.genre
 """
 
 YEAR_GENRE_POPULARITY_SQL = "WITH " + LENIENT_SILVER_CTES + """
-SELECT year, genre, count(*) AS movies, count(popularity_score) AS scored_movies,
+SELECT year, genre, count(*) AS movies,
        avg(popularity_score) AS avg_popularity, max(popularity_score) AS max_popularity
 FROM (SELECT DISTINCT p.movie_id, p.year, p.popularity_score, t.genre FROM popularity p, unnest(p.genres) AS t(genre))
 GROUP BY year, genre
@@ -100,11 +100,10 @@ WHERE primaryName IS NOT NULL GROUP BY primaryName HAVING count(DISTINCT nconst)
 """
 
 VOTE_BUCKET_COUNTS_SQL = "WITH " + LENIENT_SILVER_CTES + """
-SELECT vote_bucket, CASE WHEN vote_bucket IS NOT NULL THEN (10 ** vote_bucket)::BIGINT END AS min_votes,
-       count(*) AS titles, avg(averageRating) AS avg_rating
-FROM (SELECT *, CASE WHEN numVotes >= 1 THEN length(numVotes::VARCHAR) - 1 END::INTEGER AS vote_bucket
+SELECT bucket, count(*) AS titles, avg(averageRating) AS avg_rating
+FROM (SELECT *, CASE WHEN numVotes >= 1 THEN length(numVotes::VARCHAR) - 1 END::INTEGER AS bucket
       FROM silver_ratings)
-GROUP BY vote_bucket
+GROUP BY bucket
 """
 
 RUNTIME_BY_GENRE_SQL = "WITH " + STRICT_SILVER_CTES + """

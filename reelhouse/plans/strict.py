@@ -67,7 +67,7 @@ def bronze_refresh(raw: DataFrame, table: str, run_ts: _dt.datetime,
 
     NULL and empty cells become the marker; other values are kept byte for
     byte. Rows with a value longer than its declared width are not loaded;
-    they are returned separately, one report row per overlong value.
+    they are returned separately, one report row per row with its overlong columns.
     Returns ``(loaded, rejects)``; loaded rows carry ``DW_LoadDate``.
     """
     cols = RAW_COLUMNS[table]
@@ -77,7 +77,7 @@ def bronze_refresh(raw: DataFrame, table: str, run_ts: _dt.datetime,
     loaded = flagged.where(F.size("__over") == 0).drop("__over").withColumn("DW_LoadDate", _ts(run_ts))
     rejects = (flagged.where(F.size("__over") > 0)
                .select(F.lit(table).alias("table_name"), F.col(cols[0]).alias("row_key"),
-                       F.explode("__over").alias("column_name"))
+                       F.array_join("__over", ",").alias("column_names"))
                .withColumn("DW_LoadDate", _ts(run_ts)))
     return loaded, rejects
 
@@ -131,13 +131,17 @@ def staged_cast_crew(principals: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def silver_cast_crew(principals: DataFrame, names: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """One row per movie and person; name validated by length, then markers to NULL."""
-    staged = staged_cast_crew(principals, names)
-    score = _present("person_name") + _present("role")
-    is_director = F.coalesce(F.col("role") == "director", F.lit(False))
-    best = keep_best_per_key(staged, ["movie_id", "person_id"], [
-        score.desc(), is_director.desc(), F.col("person_name").asc_nulls_last(), F.col("role").asc_nulls_last()])
-    valid = best.where(text_length("person_name").between(1, MAX_NAME_LENGTH))
+    """One row per movie and person; name validated by length, then markers to NULL.
+
+    The most complete combination of a name row and a credit has the best of each, so both are
+    chosen before the join and the credits of one busy person are not gathered for it.
+    """
+    is_director = F.coalesce(F.col("category") == "director", F.lit(False))
+    credits = keep_best_per_key(principals.select("tconst", "nconst", "category"), ["tconst", "nconst"], [
+        _present("category").desc(), is_director.desc(), F.col("category").asc_nulls_last()])
+    people = keep_best_per_key(names.select("nconst", "primaryName"), ["nconst"], [
+        _present("primaryName").desc(), F.col("primaryName").asc_nulls_last()])
+    valid = staged_cast_crew(credits, people).where(text_length("person_name").between(1, MAX_NAME_LENGTH))
     return valid.select("movie_id", "person_id",
                         F.nullif(F.col("person_name"), F.lit(MARKER)).alias("person_name"),
                         F.nullif(F.col("role"), F.lit(MARKER)).alias("role"),

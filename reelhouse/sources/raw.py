@@ -16,36 +16,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Inputs with fewer splits than this are spread before any per-row work.
-FEW_SPLITS = 16
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in only a few splits over the session.
-
-    A table stored as one Parquet row group, or one gzip file, is read by a
-    single task, which would then do all of the per-row parsing alone. Inputs
-    already arriving in many splits are left as they are, so a large table
-    never pays for an extra shuffle.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    if splits < min(target, FEW_SPLITS):
-        # Hash of the whole row: deterministic on retries without the local
-        # sort that a round-robin repartition needs.
-        return df.repartition(target, *[F.col(c) for c in df.columns])
-    return df
-
-
-def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
-               spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read the Parquet table ``name`` under ``root``; a missing table is an error
-    naming it. ``columns`` prunes the scan to the columns a job needs. With
-    ``spread`` a scan of only a few splits is spread over the session first,
-    for jobs that do heavy per-row work before their first shuffle."""
+    naming it. ``columns`` prunes the scan to the columns a job needs."""
     path = table_path(root, name)
     try:
         df = spark.read.parquet(path)
@@ -53,13 +26,12 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise MissingTableError(f"input table {name!r} not found at {path}") from exc
         raise
-    df = df.select(*columns) if columns else df
-    return spread_small_input(df) if spread else df
+    return df.select(*columns) if columns else df
 
 
-def read_raw(spark: SparkSession, root: str, table: str, spread: bool = False) -> DataFrame:
+def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A raw dump table (all strings) in its declared column order."""
-    return read_table(spark, root, table, RAW_COLUMNS[table], spread)
+    return read_table(spark, root, table, RAW_COLUMNS[table])
 
 
 def read_tsv(spark: SparkSession, paths: str | list[str], table: str, quoting: bool = False) -> DataFrame:
@@ -69,17 +41,19 @@ def read_tsv(spark: SparkSession, paths: str | list[str], table: str, quoting: b
     Quoting is off by default, so a stray double quote is ordinary text and
     cannot swallow the fields after it. Empty cells come back as NULL; values
     are not trimmed. Rows with too few or too many fields are kept, padded with
-    NULL or cut to the declared columns.
+    NULL or cut to the declared columns. Only a line feed ends a row; a carriage
+    return is part of its cell.
     """
     reader = (spark.read.schema(raw_schema(table))
               .option("sep", "\t")
               .option("header", "true")
+              .option("lineSep", "\n")
               .option("mode", "PERMISSIVE")
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false"))
     if not quoting:
         reader = reader.option("quote", "")
-    return spread_small_input(reader.csv(paths))
+    return reader.csv(paths)
 
 
 def read_tsv_verbatim(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:

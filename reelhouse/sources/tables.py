@@ -52,17 +52,18 @@ def _all_versions(spark: SparkSession, table: str) -> list[int]:
                   if (m := _VERSION.match(s.getPath().getName())))
 
 
-def latest_version_path(spark: SparkSession, table: str) -> str | None:
-    versions = _complete_versions(spark, table)
+def latest_version_path(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    versions = [v for v in _complete_versions(spark, table) if before is None or v < before]
     return f"{table.rstrip('/')}/v{versions[-1]:06d}" if versions else None
 
 
-def read_latest(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
-    """Newest complete version of a versioned table.
+def read_latest(spark: SparkSession, table: str, schema: T.StructType | str | None = None,
+                before: int | None = None) -> DataFrame:
+    """Newest complete version of a versioned table, or the newest numbered below ``before``.
 
-    Without any version, an empty frame of ``schema`` when given, else an error.
+    Without any such version, an empty frame of ``schema`` when given, else an error.
     """
-    path = latest_version_path(spark, table)
+    path = latest_version_path(spark, table, before)
     if path is None:
         if schema is None:
             raise FileNotFoundError(f"no complete version of table {table}")
@@ -86,17 +87,22 @@ def publish_version(df: DataFrame, table: str) -> tuple[str, int]:
     return path, int(obs.get["rows"])
 
 
-def write_snapshot(df: DataFrame, path: str, date_col: str = "ingestion_date") -> int:
+def write_snapshot(df: DataFrame, path: str, date_col: str = "ingestion_date", dates: list | None = None) -> int:
     """Store rows partitioned by ``date_col``, replacing only the dates present.
 
-    Earlier dates stay; an empty input replaces nothing. Returns rows written.
+    Other dates stay. Each of ``dates`` is replaced even if ``df`` has no rows for it,
+    so that a rerun with an empty result leaves none of the old. Returns rows written.
     """
-    obs = Observation("snapshot")
-    (df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    obs, dates = Observation("snapshot"), dates or []
+    (df.observe(obs, F.count(F.lit(1)).alias("rows"),
+                *(F.count_if(F.col(date_col) == F.lit(d)).alias(f"d{i}") for i, d in enumerate(dates)))
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(date_col)
        .parquet(path))
+    for i, d in enumerate(dates):
+        if not obs.get[f"d{i}"]:
+            df.drop(date_col).limit(0).write.mode("overwrite").parquet(f"{path}/{date_col}={d}")
     return int(obs.get["rows"])
 
 

@@ -9,8 +9,8 @@ where it left off:
 * ``start_daily_line_counts`` counts first-delivered data lines per file and
   dump day, split into on-time and late arrivals, and rejected lines.
 * ``start_latest_rating`` keeps, per title, the valid rating line of the
-  newest dump day (then the largest file and line) in Spark's keyed state
-  store, whatever the order in which lines land.
+  newest dump day (then the largest file and line) in one table, whatever the
+  order in which lines land.
 
 Every micro-batch writes its output into partitions tagged with its batch id
 using dynamic partition overwrite, so a batch replayed after a failure
@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.functions.scalars import parse_double, parse_int
 from reelhouse.plans.dumps import LINE_KEY, classify
-from reelhouse.sources.tables import path_exists
+from reelhouse.sources.tables import path_exists, read_latest
 
 DUMP_LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -57,18 +57,14 @@ def _earliest_per_line(batch: DataFrame) -> DataFrame:
     return batch.groupBy(*LINE_KEY).agg(first.alias("f")).select(*LINE_KEY, "f.*")
 
 
-def _dates_in(df: DataFrame) -> list:
-    """Dump days present in a micro-batch (a handful of values)."""
-    return [r[0] for r in df.select("dump_date").distinct().collect()]
+SEEN_SCHEMA = "file_name string, line_no long, landed_at timestamp_ntz, dataset string, kind string, fields array<string>, dump_date date, batch_id long"
 
 
-def _earlier_keys(spark: SparkSession, table: str, batch_id: int, dates: list) -> DataFrame | None:
-    """Line keys already stored by earlier batches for the given dump days."""
-    if not dates or not path_exists(spark, table):
-        return None
-    stored = spark.read.parquet(table)
-    return (stored.where(F.col("dump_date").isin(dates) & (F.col("batch_id") < batch_id))
-            .select(*LINE_KEY))
+def _stored(spark: SparkSession, table: str) -> DataFrame:
+    """First deliveries of all batches so far; none before the first batch."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], SEEN_SCHEMA)
+    return spark.read.schema(SEEN_SCHEMA).parquet(table)
 
 
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -77,23 +73,23 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
        .partitionBy("dump_date", "batch_id").parquet(table))
 
 
-def _new_first_deliveries(batch: DataFrame, seen_table: str, batch_id: int) -> DataFrame:
-    """Lines of this batch whose position no earlier batch delivered."""
+def _store_first_deliveries(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Remembers the lines of this batch that no earlier batch delivered, of any kind, and returns them."""
     spark = batch.sparkSession
     earliest = _earliest_per_line(classify(batch))
-    earlier = _earlier_keys(spark, seen_table, batch_id, _dates_in(earliest))
-    return earliest if earlier is None else earliest.join(earlier, LINE_KEY, "left_anti")
+    earlier = _stored(spark, table).where(F.col("batch_id") < batch_id).join(
+        earliest.select("dump_date").distinct(), "dump_date", "left_semi").select(*LINE_KEY)
+    _write_batch(earliest.join(earlier, LINE_KEY, "left_anti").select(*LINE_KEY, "landed_at", "dataset", "kind", "fields"),
+                 table, batch_id)
+    return _stored(spark, table).where(F.col("batch_id") == batch_id)
 
 
 # ---------------------------------------------------------------- bronze ingest
 
 def ratings_bronze_batch(batch: DataFrame, batch_id: int, bronze_table: str) -> None:
-    """Append this batch's first-delivered, loadable rating lines to bronze."""
-    ratings = batch.where(F.col("dataset") == "title.ratings")
-    fresh = _new_first_deliveries(ratings, bronze_table, batch_id).where(F.col("kind") == "ok")
-    rows = fresh.select(*LINE_KEY, F.col("fields")[0].alias("tconst"), F.col("fields")[1].alias("averageRating"),
-                        F.col("fields")[2].alias("numVotes"), "landed_at")
-    _write_batch(rows, bronze_table, batch_id)
+    """Add this batch's first-delivered rating lines to bronze, those that do not load too:
+    a later delivery of such a line is a repeat."""
+    _store_first_deliveries(batch.where(F.col("dataset") == "title.ratings"), bronze_table, batch_id)
 
 
 def start_ratings_bronze(lines: DataFrame, bronze_table: str, checkpoint: str,
@@ -106,8 +102,9 @@ def start_ratings_bronze(lines: DataFrame, bronze_table: str, checkpoint: str,
 
 def ratings_bronze_table(spark: SparkSession, bronze_table: str) -> DataFrame:
     """The bronze rating rows: one per first-delivered loadable line."""
-    return spark.read.parquet(bronze_table).select(
-        "file_name", "dump_date", "line_no", "tconst", "averageRating", "numVotes", "landed_at")
+    return _stored(spark, bronze_table).where(F.col("kind") == "ok").select(
+        "file_name", "dump_date", "line_no", F.get("fields", 0).alias("tconst"), F.get("fields", 1).alias("averageRating"),
+        F.get("fields", 2).alias("numVotes"), "landed_at")
 
 
 # ---------------------------------------------------------------- line count monitor
@@ -115,20 +112,14 @@ def ratings_bronze_table(spark: SparkSession, bronze_table: str) -> DataFrame:
 def daily_line_counts_batch(batch: DataFrame, batch_id: int, seen_table: str, counts_table: str,
                             late_after_days: int = 2) -> None:
     """Record this batch's first deliveries and their per-file count deltas."""
-    fresh = _new_first_deliveries(batch, seen_table, batch_id).where(F.col("kind").isin(*DATA_KINDS))
-    fresh = fresh.select(*LINE_KEY, "landed_at", "kind").persist()
-    try:
-        _write_batch(fresh, seen_table, batch_id)
-        deadline = F.date_add("dump_date", late_after_days).cast("timestamp_ntz")
-        on_time = F.col("landed_at") < deadline
-        deltas = fresh.groupBy("file_name", "dump_date").agg(
-            F.count(F.lit(1)).alias("data_lines"),
-            F.count_if(on_time).alias("on_time"),
-            F.count_if(~on_time).alias("late"),
-            F.count_if(F.col("kind") != "ok").alias("rejected"))
-        _write_batch(deltas, counts_table, batch_id)
-    finally:
-        fresh.unpersist()
+    fresh = _store_first_deliveries(batch, seen_table, batch_id).where(F.col("kind").isin(*DATA_KINDS))
+    on_time = F.col("landed_at") < F.date_add("dump_date", late_after_days).cast("timestamp_ntz")
+    deltas = fresh.groupBy("file_name", "dump_date").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(on_time).alias("on_time"),
+        F.count_if(~on_time).alias("late"),
+        F.count_if(F.col("kind") != "ok").alias("rejected"))
+    _write_batch(deltas, counts_table, batch_id)
 
 
 def start_daily_line_counts(lines: DataFrame, seen_table: str, counts_table: str, checkpoint: str,
@@ -141,51 +132,48 @@ def start_daily_line_counts(lines: DataFrame, seen_table: str, counts_table: str
 
 def daily_line_counts_table(spark: SparkSession, counts_table: str) -> DataFrame:
     """Current counts per file and dump day: the sum of all batch deltas."""
-    return (spark.read.parquet(counts_table).groupBy("file_name", "dump_date")
+    counts = "file_name string, data_lines long, on_time long, late long, rejected long, dump_date date, batch_id long"
+    return (spark.read.schema(counts).parquet(counts_table).groupBy("file_name", "dump_date")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("data_lines", "on_time", "late", "rejected")]))
 
 
 # ---------------------------------------------------------------- latest rating per title
 
-def valid_rating_lines(lines: DataFrame) -> DataFrame:
-    """Loadable rating lines whose rating is a number from 0 to 10 and whose
-    votes are a non-negative 32-bit integer (outer spaces allowed)."""
-    ok = classify(lines).where((F.col("dataset") == "title.ratings") & (F.col("kind") == "ok"))
-    typed = ok.select(F.col("fields")[0].alias("tconst"),
-                      parse_double(F.col("fields")[1], strip_spaces=True).alias("average_rating"),
-                      parse_int(F.col("fields")[2], strip_spaces=True).alias("num_votes"),
-                      "dump_date", "file_name", "line_no")
-    return typed.where(F.col("average_rating").between(0, 10) & (F.col("num_votes") >= 0))
-
-
-def latest_rating_updates(lines: DataFrame) -> DataFrame:
-    """Streaming aggregate: per title the line with the newest dump day, then the
-    largest file and line. The maximum ignores landing order and re-deliveries,
-    so late lines for older days never replace newer ones."""
+LATEST_COLUMNS = ("tconst", "average_rating", "num_votes", "dump_date", "file_name", "line_no")
+LATEST_SCHEMA = "tconst string, average_rating double, num_votes int, dump_date date, file_name string, line_no long"
+
+
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """Per title the rating of the newest dump day, then of the largest file and line."""
     best = F.max(F.struct("dump_date", "file_name", "line_no", "average_rating", "num_votes"))
-    return valid_rating_lines(lines).groupBy("tconst").agg(best.alias("b")).select(
-        "tconst", F.col("b.average_rating").alias("average_rating"), F.col("b.num_votes").alias("num_votes"),
-        F.col("b.dump_date").alias("dump_date"), F.col("b.file_name").alias("file_name"),
-        F.col("b.line_no").alias("line_no"))
-
-
-def start_latest_rating(lines: DataFrame, changes_table: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Keep the latest rating per title in the state store; each batch writes
-    the titles it changed, tagged with its batch id."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("batch_id").parquet(changes_table))
-
-    writer = (latest_rating_updates(lines).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    return ratings.groupBy("tconst").agg(best.alias("b")).select("tconst", *(f"b.{c}" for c in LATEST_COLUMNS[1:]))
+
+
+def latest_rating_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Merge this batch's first-delivered, valid rating lines into the table of latest ratings.
+
+    A rating is valid if it is a number from 0 to 10 and its votes are a
+    non-negative 32-bit integer (outer spaces allowed). Each batch publishes
+    the next version of the table; a replayed batch replaces its own.
+    """
+    spark = batch.sparkSession
+    fresh = _store_first_deliveries(batch.where(F.col("dataset") == "title.ratings"), f"{table}/lines", batch_id)
+    typed = fresh.where(F.col("kind") == "ok").select(
+        F.get("fields", 0).alias("tconst"), parse_double(F.get("fields", 1), strip_spaces=True).alias("average_rating"),
+        parse_int(F.get("fields", 2), strip_spaces=True).alias("num_votes"), "dump_date", "file_name", "line_no")
+    valid = typed.where(F.col("average_rating").between(0, 10) & (F.col("num_votes") >= 0))
+    before = read_latest(spark, f"{table}/latest", LATEST_SCHEMA, before=batch_id + 1).select(*LATEST_COLUMNS)
+    latest_ratings(before.unionByName(valid)).write.mode("overwrite").parquet(f"{table}/latest/v{batch_id + 1:06d}")
+
+
+def start_latest_rating(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the latest rating of every title in ``table``."""
+    writer = (lines.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: latest_rating_batch(df, bid, table)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def latest_rating_table(spark: SparkSession, changes_table: str) -> DataFrame:
-    """Current latest rating per title: its row from the newest batch that changed it."""
-    best = F.max(F.struct("batch_id", "average_rating", "num_votes", "dump_date", "file_name", "line_no"))
-    return spark.read.parquet(changes_table).groupBy("tconst").agg(best.alias("b")).select(
-        "tconst", "b.average_rating", "b.num_votes", "b.dump_date", "b.file_name", "b.line_no")
+def latest_rating_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current latest rating per title."""
+    return read_latest(spark, f"{table}/latest", LATEST_SCHEMA).select(*LATEST_COLUMNS)

@@ -94,3 +94,28 @@ def test_conform_and_widths(spark):
     assert [tuple(r) for r in out.collect()] == [("x", 12, "dflt"), ("yy", None, "dflt")]
     over = df.select(overlong_columns({"a": 1, "n": 3}).alias("o")).collect()
     assert [r.o for r in over] == [[], ["a"]]
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    # Made-up cells: a line break after the digits is not part of a number.
+    rows = spark.createDataFrame([("12",), ("12\n",), ("12\r",), ("1.5\n",)], "v string")
+    from reelhouse.functions.scalars import parse_double, parse_int
+    assert [tuple(r) for r in rows.select(parse_int("v"), parse_double("v")).collect()] == [
+        (12, 12.0), (None, None), (None, None), (None, None)]
+
+
+def test_tsv_cell_keeps_its_carriage_return(spark, tmp_path):
+    from reelhouse.sources.raw import read_tsv
+    (tmp_path / "r.tsv").write_bytes(b"tconst\taverageRating\tnumVotes\ntt1\t5\r0\t7\ntt2\t6\t8\r\n")
+    assert [tuple(r) for r in read_tsv(spark, str(tmp_path / "r.tsv"), "title_ratings").collect()] == [
+        ("tt1", "5\r0", "7"), ("tt2", "6", "8\r")]
+
+
+def test_snapshot_date_without_rows_is_cleared(spark, tmp_path):
+    import datetime as dt
+    from reelhouse.sources.tables import read_snapshot, write_snapshot
+    day, other = dt.date(2027, 1, 9), dt.date(2027, 1, 8)
+    df = spark.createDataFrame([(1, day), (2, other)], "a int, ingestion_date date")
+    write_snapshot(df, str(tmp_path / "t"), dates=[day])
+    assert write_snapshot(df.where("false"), str(tmp_path / "t"), dates=[day]) == 0
+    assert [r.a for r in read_snapshot(spark, str(tmp_path / "t"), schema=df.schema).collect()] == [2]
