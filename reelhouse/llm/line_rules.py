@@ -56,16 +56,13 @@ def repeated_words(words: Column) -> Column:
 
 
 def base_measures(text: Column) -> dict[str, Column]:
-    """Counts of a text: words and their characters, symbols, repeated lines, and words in repeated windows."""
+    """Counts of a text's characters in words, symbols and repeated lines."""
     whole = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda l: F.btrim(l, F.lit(BLANKS)) != "")
-    words = words_of(text)
     return {
-        "n_words": F.size(words).cast("long"),
         "word_chars": F.length(F.regexp_replace(whole, r"[\x20\x09-\x0D]+", "")).cast("long"),
         "n_symbols": F.regexp_count(whole, F.lit(r"[#*$%&|<>]")).cast("long"),
         "n_dup_lines": let(lines, lambda l: F.size(l) - F.size(F.array_distinct(l))).cast("long"),
-        "n_repeat_words": let(words, repeated_words).cast("long"),
     }
 
 
@@ -98,7 +95,8 @@ def judge(docs: DataFrame, max_documents: int = 100, min_words: int = 10, min_sh
           doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """``docs`` with its measures, the verdict and the text without boilerplate lines.
 
-    Adds the columns of ``base_measures``; ``base_failed`` (under ten words, or
+    Adds ``n_words``; ``n_repeat_words``, those in windows of five words that occur twice or
+    more; the columns of ``base_measures``; ``base_failed`` (under ten words, or
     over a fifth of them in repeated windows); ``words_left`` after removal of
     boilerplate lines; ``kept``, false if ``base_failed`` or if fewer than
     ``min_words`` or ``min_share`` of the words are left; and ``clean_text``.
@@ -106,7 +104,9 @@ def judge(docs: DataFrame, max_documents: int = 100, min_words: int = 10, min_sh
     rejected; its ``clean_text`` is null. A null host is a host of its own. Rows
     that share an id also share the lines removed from them.
     """
-    measured = docs.withColumns(base_measures(F.col(text)))
+    counted = let(words_of(F.col(text)), lambda w: F.struct(F.size(w).alias("n"), repeated_words(w).alias("repeated")))
+    measured = docs.withColumns({**base_measures(F.col(text)), "_counted": counted}).withColumns({
+        "n_words": F.col("_counted.n").cast("long"), "n_repeat_words": F.col("_counted.repeated").cast("long")}).drop("_counted")
     line_words = F.transform(F.split(text, "\n"), lambda l: F.struct(line_key(l).alias("line"), F.size(words_of(l)).alias("n")))
     rows = docs.select(F.col(doc_id).alias("_id"), F.coalesce(host, F.lit("")).alias("host"), F.explode(F.array_distinct(
         F.transform(F.split(text, "\n"), line_key))).alias("line"))
