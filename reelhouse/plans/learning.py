@@ -60,7 +60,7 @@ def rating_model(folds: int = 5) -> CrossValidator:
     chosen by cross-validation on fixed hash folds; the largest penalty reduces
     the model to the mean rating, which wins when the features carry no signal."""
     imputer = Imputer(inputCols=["year", "runtime"], outputCols=["year_f", "runtime_f"], strategy="median")
-    genres = CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=2.0)
+    genres = CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0, vocabSize=1 << 30)
     features = VectorAssembler(inputCols=["year_f", "runtime_f", "adult", "log_votes", "genre_vec"],
                                outputCol="features", handleInvalid="keep")
     lr = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0)
