@@ -120,8 +120,9 @@ def similar(bags: list[np.ndarray], threshold: float) -> np.ndarray:
     held = np.bincount(number)[number] > 1
     owner, number = owner[held], np.unique(number[held], return_inverse=True)[1]
     shared = np.zeros((len(bags), len(bags)), np.float32)
-    width = max(1, 8_000_000 // len(bags))
-    for start in range(0, int(number.max(initial=-1)) + 1, width):
+    kinds = int(number.max(initial=-1)) + 1
+    width = max(1, min(kinds, 8_000_000 // len(bags)))
+    for start in range(0, kinds, width):
         a, b = np.searchsorted(number, [start, start + width])
         part = np.zeros((len(bags), width), np.float32)
         part[owner[a:b], number[a:b] - start] = 1
