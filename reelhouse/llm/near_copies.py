@@ -174,26 +174,30 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 20,
     Repeated rows are copies of each other. Ids must not be null; other columns are ignored.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-copies")
-    words = F.transform(words_of(F.col(text)), lambda w: F.xxhash64(w))
-    listed = docs.select(F.col(doc_id).alias("id"), words.alias("words")).withColumns({
+    texts = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+    words = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words")
+    listed = texts.select("id", "key", words).withColumns({
         "k1": F.when(F.size("words") > 0, F.xxhash64("words")).otherwise(F.xxhash64("id")),
         "k2": F.when(F.size("words") > 0, F.xxhash64(F.lit(1), "words"))})
     band_keys(listed, bands, rows).write.parquet(f"{folder}/bands")
     signed = spark.read.parquet(f"{folder}/bands")
-    different = signed.groupBy("k1", "k2").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"))
-    spread = different.where("n > 0").select("id", "k1", "n", F.explode("bands").alias("bucket"))
+    different = signed.groupBy("k1", "k2").agg(
+        F.min(F.struct("id", "key")).alias("row"), F.first("n").alias("n"), F.first("bands").alias("bands")
+    ).select("k1", "k2", "row.id", "row.key", "n", "bands")
+    spread = different.where("n > 0").select("id", "key", "n", F.explode("bands").alias("bucket"))
     buckets = spread.groupBy("bucket").agg(
-        F.count("*").alias("texts"), F.sum("n").alias("n"), F.sum(F.xxhash64("id", F.lit(2)).cast("decimal(38,0)")).alias("who")
+        F.count("*").alias("texts"), F.sum("n").alias("n"), F.bit_xor(F.xxhash64("id", "key")).alias("who")
     ).where("texts > 1")
     # Bands in which the same texts meet need one comparison.
     buckets = buckets.groupBy("texts", "n", "who").agg(F.min("bucket").alias("bucket"))
     blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("n") / BLOCK_SHINGLES)).cast("int").alias("blocks")
-    (spread.select("id", "k1", "bucket").join(buckets.select("bucket", blocks), "bucket")
-     .groupBy("id", "k1").agg(F.collect_list(F.struct("bucket", "blocks")).alias("buckets"))
+    (spread.select("id", "key", "bucket").join(buckets.select("bucket", blocks), "bucket")
+     .groupBy("id", "key").agg(F.collect_list(F.struct("bucket", "blocks")).alias("buckets"))
      .write.parquet(f"{folder}/buckets"))
     # Every pair of blocks of a large bucket meets in a task of its own.
     own = F.pmod(F.xxhash64("id"), F.col("b.blocks")).cast("int")
-    members = (with_bags(listed.join(spark.read.parquet(f"{folder}/buckets"), ["id", "k1"]))
+    # Texts are split into words after the join: they take less room than hashes of their words.
+    members = (with_bags(texts.join(spark.read.parquet(f"{folder}/buckets"), ["id", "key"]).select("id", "buckets", words))
                .select("id", "bag", F.explode("buckets").alias("b"))
                .select("id", "bag", "b.bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("b.blocks") - 1)).alias("other"))
                .select("id", "bag", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
