@@ -23,8 +23,3 @@ def keep_best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     w = Window.partitionBy(*keys).orderBy(*order)
     rn = "__rn"
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
-
-
-def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Any one row per key (no order promised)."""
-    return df.dropDuplicates(list(keys))

@@ -5,8 +5,8 @@ and replace only the run date's partitions, so earlier dates stay and a rerun
 of a date is idempotent. Layers hand data over through the stored tables
 only, and each layer reads just the run date's partition.
 
-The strict daily run replaces bronze and silver as new table versions,
-appends the reject log, and upserts the three gold tables in order; a failed
+The strict daily run writes bronze, silver and the three upserted gold tables as
+new versions, appends the reject log, and shows all versions together; a failed
 step is logged and leaves every table readable in its previous version.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from reelhouse.sources.tables import (
     publish_version,
     read_latest,
     read_snapshot,
+    show_versions,
     write_append,
     write_snapshot,
 )
@@ -236,38 +238,48 @@ def _current_gold(spark: SparkSession, warehouse: str, name: str, root: str) ->
     return read_table(spark, root, STATE_TABLES[name])
 
 
-def run_strict_daily(spark: SparkSession, root: str, warehouse: str,
-                     run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+def run_strict_daily(spark: SparkSession, root: str, warehouse: str, run_ts: _dt.datetime = DEFAULT_RUN_TS,
+                     dump_files: dict[str, str] | None = None) -> DataFrame:
     """Bronze refresh, silver with reject log, then the three gold upserts.
 
-    One run timestamp stamps every table. A failing step stops the run, is
-    appended to the error log with a NULL ``error_row`` and re-raised; tables
-    published before keep their new version, later ones keep the previous.
+    Raw tables come from ``root``, or from the tab-separated ``dump_files``, which map
+    raw table names to files or folders; the first run takes its gold tables from ``root``.
+    One run timestamp stamps every table. All new versions become visible together at
+    the end. A failing step stops the run, is appended to the error log with a NULL
+    ``error_row`` and re-raised; every table then keeps its previous version, and
+    the rejects are logged only by the run that succeeds.
     """
     counts: list[tuple[str, str, int]] = []
+    finished: list[str] = []
     error_log = f"{warehouse}/silver/error_log"
+
+    def store(layer: str, name: str, df: DataFrame) -> DataFrame:
+        path, n = publish_version(df, f"{warehouse}/{layer}/{name}", visible=False)
+        finished.append(path)
+        counts.append((layer, name, n))
+        return spark.read.parquet(path)
+
+    def gold(name: str) -> DataFrame:
+        return _current_gold(spark, warehouse, name, root)
+
     try:
-        for r in bronze_refresh_load(spark, root, warehouse, run_ts).collect():
-            counts.append(("bronze", r.table_name, r.loaded_rows))
-        f = strict.StrictFrames(spark, root, run_ts)
-        for name, df in (("movies", f.movies), ("ratings", f.ratings), ("cast_crew", f.cast_crew)):
-            _, n = publish_version(df, f"{warehouse}/silver/{name}")
-            counts.append(("silver", name, n))
+        f = strict.StrictFrames(spark, root, run_ts, dump_files)
+        overlong = []
+        for table in RAW_COLUMNS:
+            loaded, rejects = strict.bronze_refresh(f.raw(table), table, run_ts)
+            store("bronze", table, loaded)
+            overlong.append(rejects)
+        movies, ratings, crew = (store("silver", name, df) for name, df in (
+            ("movies", f.movies), ("ratings", f.ratings), ("cast_crew", f.cast_crew)))
+        pop = store("gold", "movie_popularity",
+                    strict.merge_popularity(gold("movie_popularity"), movies, ratings, run_ts))
+        store("gold", "top_movies_by_genre_table",
+              strict.merge_top_by_genre(gold("top_movies_by_genre_table"), pop, movies, ratings, run_ts))
+        store("gold", "director_analytics_table",
+              strict.merge_directors(gold("director_analytics_table"), pop, movies, crew, run_ts))
+        write_append(reduce(DataFrame.unionByName, overlong), f"{warehouse}/bronze/_rejects", ["table_name"])
         counts.append(("silver", "error_log", write_append(f.error_log, error_log)))
-        movies, ratings, crew = (read_latest(spark, f"{warehouse}/silver/{t}") for t in ("movies", "ratings", "cast_crew"))
-        merged = strict.merge_popularity(_current_gold(spark, warehouse, "movie_popularity", root), movies, ratings,
-                                         run_ts)
-        path, n = publish_version(merged, f"{warehouse}/gold/movie_popularity")
-        counts.append(("gold", "movie_popularity", n))
-        pop = spark.read.parquet(path)
-        genre = strict.merge_top_by_genre(_current_gold(spark, warehouse, "top_movies_by_genre_table", root),
-                                          pop, movies, ratings, run_ts)
-        _, n = publish_version(genre, f"{warehouse}/gold/top_movies_by_genre_table")
-        counts.append(("gold", "top_movies_by_genre_table", n))
-        directors = strict.merge_directors(_current_gold(spark, warehouse, "director_analytics_table", root),
-                                           pop, movies, crew, run_ts)
-        _, n = publish_version(directors, f"{warehouse}/gold/director_analytics_table")
-        counts.append(("gold", "director_analytics_table", n))
+        show_versions(spark, finished)
     except Exception as exc:
         failure = spark.createDataFrame(
             [(strict.PROC_NAME, None, f"run failed: {type(exc).__name__}: {exc}", run_ts)],

@@ -29,7 +29,7 @@ from reelhouse.operators.merge import check_unique_keys, merge_upsert
 from reelhouse.operators.rank import top_k, top_n_per_group
 from reelhouse.schemas import DEFAULT_RUN_TS, MARKER, RAW_COLUMNS, STRICT_WIDTHS
 from reelhouse.session import new_run_dir
-from reelhouse.sources.raw import read_raw, read_table
+from reelhouse.sources.raw import read_raw, read_table, read_tsv_verbatim
 from reelhouse.sources.tables import publish_version, read_latest, write_append
 
 PROC_NAME = "load_silver"
@@ -308,12 +308,18 @@ def rating_ranking(movies: DataFrame, ratings: DataFrame, n: int = 10) -> DataFr
 # ---------------------------------------------------------------- frames and jobs
 
 class StrictFrames:
-    """Lazily built strict frames over a folder of raw and stored tables."""
+    """Lazily built strict frames over a folder of raw and stored tables.
 
-    def __init__(self, spark: SparkSession, root: str, run_ts: _dt.datetime = DEFAULT_RUN_TS):
-        self.spark, self.root, self.run_ts = spark, root, run_ts
+    With ``dump_files`` the raw tables are read from these tab-separated files instead.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, run_ts: _dt.datetime = DEFAULT_RUN_TS,
+                 dump_files: dict[str, str] | None = None):
+        self.spark, self.root, self.run_ts, self.dump_files = spark, root, run_ts, dump_files
 
     def raw(self, table: str) -> DataFrame:
+        if self.dump_files:
+            return read_tsv_verbatim(self.spark, self.dump_files[table], table)
         return read_raw(self.spark, self.root, table)
 
     @property

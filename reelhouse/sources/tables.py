@@ -71,22 +71,31 @@ def read_latest(spark: SparkSession, table: str, schema: T.StructType | str | No
     return spark.read.parquet(path)
 
 
-def publish_version(df: DataFrame, table: str) -> tuple[str, int]:
+def publish_version(df: DataFrame, table: str, visible: bool = True) -> tuple[str, int]:
     """Write ``df`` as the next version of ``table``; return its path and row count.
 
     The new version becomes visible to :func:`read_latest` only once Spark's
     committer has written ``_SUCCESS``; a failed write leaves the previous
-    version in place.
+    version in place. With ``visible`` off that file is left out, and
+    :func:`show_versions` adds it later.
     """
     spark = df.sparkSession
     taken = _all_versions(spark, table)
     nxt = (taken[-1] + 1) if taken else 1
     path = f"{table.rstrip('/')}/v{nxt:06d}"
     obs = Observation(f"publish_{nxt}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+       .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", str(visible).lower()).parquet(path))
     return path, int(obs.get["rows"])
 
 
+def show_versions(spark: SparkSession, paths: list[str]) -> None:
+    """Make finished versions of several tables visible, one right after the other."""
+    for path in paths:
+        fs, p, _ = _fs(spark, f"{path}/_SUCCESS")
+        fs.create(p, True).close()
+
+
 def write_snapshot(df: DataFrame, path: str, date_col: str = "ingestion_date", dates: list | None = None) -> int:
     """Store rows partitioned by ``date_col``, replacing only the dates present.
 

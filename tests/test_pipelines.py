@@ -9,7 +9,7 @@ import pytest
 
 from reelhouse.plans import pipelines, pipelines_sql, strict, strict_sql
 from reelhouse.sources.raw import MissingTableError
-from reelhouse.sources.tables import read_latest
+from reelhouse.sources.tables import latest_version_path, read_latest
 from tests.conftest import assert_matches_sql, data_dir
 
 CASES = [
@@ -52,6 +52,29 @@ def test_failed_daily_run_is_logged_and_keeps_versions(spark, tmp_path):
     assert len(failures) == 1 and failures[0].timestamp == dt.datetime(2027, 1, 11)
 
 
+def test_daily_run_shows_all_tables_or_none(spark, tmp_path, monkeypatch):
+    root, warehouse = data_dir("odd"), str(tmp_path / "wh")
+    tables = [f"{r.layer}/{r.table_name}" for r in pipelines.run_strict_daily(spark, root, warehouse).collect()
+              if r.table_name != "error_log"]
+    versions = lambda: {t: latest_version_path(spark, f"{warehouse}/{t}") for t in tables}
+    rejects = lambda: spark.read.parquet(f"{warehouse}/silver/error_log").where("error_row IS NOT NULL").count()
+    first, logged, write = versions(), rejects(), pipelines.publish_version
+    assert len(tables) == 10 and None not in first.values() and logged
+    for failing in ("bronze/title_ratings", "silver/cast_crew", "gold/director_analytics_table"):
+        def publish(df, table, **options):
+            if table.endswith(failing):
+                raise OSError("disk full")
+            return write(df, table, **options)
+
+        monkeypatch.setattr(pipelines, "publish_version", publish)
+        with pytest.raises(OSError, match="disk full"):
+            pipelines.run_strict_daily(spark, root, warehouse)
+        assert versions() == first and rejects() == logged
+    monkeypatch.setattr(pipelines, "publish_version", write)
+    pipelines.run_strict_daily(spark, root, warehouse)
+    assert not set(versions().values()) & set(first.values()) and rejects() == 2 * logged
+
+
 def _write_tsv_gz(path, lines):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with gzip.open(path, "wt", encoding="utf-8", newline="") as f:
@@ -108,6 +131,17 @@ def test_lenient_run_on_landed_files(spark, tiny_dumps, tmp_path):
     assert csv.count() == 3 and len(os.listdir(f"{wh}/gold/popularity.csv")) >= 1
 
 
+def test_strict_run_from_dump_files(spark, tiny_dumps, tmp_path):
+    warehouse = str(tmp_path / "wh")
+    counts = {(r.layer, r.table_name): r.row_count for r in pipelines.run_strict_daily(
+        spark, data_dir("odd"), warehouse, dt.datetime(2027, 1, 10), dump_files=tiny_dumps).collect()}
+    assert counts[("bronze", "title_basics")] == 4 and counts[("silver", "ratings")] == 3
+    movies = read_latest(spark, f"{warehouse}/silver/movies").collect()
+    assert [(r.movie_id, r.title, r.runtime_minutes) for r in movies] == [("tt1", '"Alpha', 100)]
+    scored = read_latest(spark, f"{warehouse}/gold/movie_popularity").where("movie_id = 'tt1'").collect()
+    assert [(r.title, r.average_rating, r.num_votes) for r in scored] == [('"Alpha', 8.0, 10000)]
+
+
 def test_lenient_layer_needs_its_inputs(spark, tmp_path):
     with pytest.raises(MissingTableError, match="title_basics"):
         pipelines.run_lenient(spark, str(tmp_path / "empty"), dt.date(2027, 1, 9), "silver")
