@@ -2,9 +2,8 @@
 
 Lines are normalised (case, outer blanks, digits) and hashed. A line that more
 than a set number of different documents of one host hold is boilerplate: it is
-removed, and documents with too little left are rejected. Copies of a document
-share nearly all their lines, so they count as one document: each document is
-known by one of its line hashes, and a line counts once for each of these.
+removed, and documents with too little left are rejected. Exact copies of a
+document count as one: each document is known by the hash of its whole text.
 """
 
 from __future__ import annotations
@@ -72,23 +71,13 @@ def line_key(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
-def shared_lines(docs: DataFrame, max_documents: int, copies: float = 0.8,
-                 text: str = "text", host: str = "source") -> DataFrame:
-    """Lines (``host``, ``line``) that over ``max_documents`` different documents of a host hold.
-
-    A line whose documents are mostly copies of each other, so that there are
-    fewer than ``copies`` times as many different documents as documents, stays.
-    """
+def shared_lines(docs: DataFrame, max_documents: int, text: str = "text", host: str = "source") -> DataFrame:
+    """Lines (``host``, ``line``) that over ``max_documents`` documents of a host with different texts hold."""
     keys = F.array_distinct(F.filter(F.transform(F.split(text, "\n"), line_key), lambda k: k.isNotNull()))
-    rows = (docs.select(F.coalesce(host, F.lit("")).alias("host"), keys.alias("keys"))
-            .select("host", F.array_min("keys").alias("low"), F.array_max("keys").alias("high"),
-                    F.explode("keys").alias("line"))
-            .withColumn("document", F.when(F.col("line") == F.col("low"), F.col("high")).otherwise(F.col("low"))))
-    # Counted by document first, so that one frequent line is spread over many tasks.
-    counted = rows.groupBy("host", "line", "document").agg(F.count("*").alias("n")).groupBy("host", "line").agg(
-        F.sum("n").alias("n"), F.count("*").alias("different"))
-    return counted.where((F.col("different") > max_documents) & (F.col("different") >= copies * F.col("n"))
-                         ).select("host", "line")
+    rows = docs.select(F.coalesce(host, F.lit("")).alias("host"), F.xxhash64(text).alias("document"), F.explode(keys).alias("line"))
+    # Copies are merged first, so that one frequent line is spread over many tasks.
+    return (rows.distinct().groupBy("host", "line").agg(F.count("*").alias("different"))
+            .where(F.col("different") > max_documents).select("host", "line"))
 
 
 def judge(docs: DataFrame, max_documents: int = 100, min_words: int = 10, min_share: float = 0.2,

@@ -109,6 +109,16 @@ def test_shared_lines_go_but_copies_of_a_document_stay(spark):
     assert judged[200].clean_text == judged[200].text
 
 
+def test_several_shared_lines_go_whatever_else_is_copied(spark):
+    # Made-up prose: three lines on every page of a host, and one of these pages copied often.
+    words = lambda seed: " ".join("".join(random.Random(seed * 999 + i).choices("abcdefgh", k=6)) for i in range(12))
+    shared = [words(-k) for k in (1, 2, 3)]
+    own = [[words(10 * i + k) for k in range(3)] for i in range(60)]
+    rows = [(i, "\n".join(shared + own[i]), "a") for i in range(60)] + [(100 + i, "\n".join(shared + own[0]), "a") for i in range(60)]
+    judged = line_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=20)
+    assert {r.doc_id: r.clean_text for r in judged.collect()} == {i: "\n".join(own[i if i < 60 else 0]) for i, *_ in rows}
+
+
 def test_licence_phrases_match_a_plain_search(docs):
     phrases = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
