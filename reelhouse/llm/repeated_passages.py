@@ -85,8 +85,10 @@ def anchors(texts: list[bytes], length: int, anchor: int) -> tuple[np.ndarray, .
         mine[part:upto] = _covers(values[part:upto], near[part:upto + side], side + 1)
     at = np.flatnonzero(mine & ~crossing)
     first = ends[text[at]] - sizes[text[at]]
-    around = hashes.of(np.maximum(at - side, first), np.minimum(at + length, ends[text[at]]))
-    # At the edges of a text the surroundings are shorter, and equal only to those as short.
+    low = np.maximum(at - side, first)
+    # At the edges of a text the surroundings are shorter, and equal only to those as short. The anchor's
+    # place in them counts too: two anchors of a short text can both have the whole text around them.
+    around = hashes.of(low, np.minimum(at + length, ends[text[at]])) + (at - low).astype(np.uint64) * np.uint64(BASE)
     return numbers[text[at]], at - first, values[at].view(np.int64), around.view(np.int64)
 
 

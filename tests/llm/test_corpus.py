@@ -37,6 +37,15 @@ def test_bytes_of_repeated_strings_go(spark, rows):
     assert repeated_passages.without_repeats(docs.where("false")).count() == 0
 
 
+def test_a_short_text_is_no_repeat_of_itself(spark):
+    # Made-up texts of 220 bytes, each with a long divider of its own character.
+    r = random.Random(8)
+    side = lambda: "".join(r.choices("abcdefgh ", k=20))
+    texts = [side() + chr(c) * 180 + side() for c in range(33, 97)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: bytes(r.rest).decode() for r in repeated_passages.without_repeats(docs).collect()} == dict(enumerate(texts))
+
+
 def test_very_frequent_anchors_are_split(spark, rows, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     digest = lambda: {(r.doc_id, bytes(r.rest)) for r in repeated_passages.without_repeats(docs).collect()}
