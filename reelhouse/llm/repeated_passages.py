@@ -6,13 +6,12 @@ hold equal anchors at equal places, so anchors gather all occurrences of a repea
 string without comparing documents. Where the bytes around an anchor differ
 between its occurrences, these surroundings are sorted as one text: a suffix
 array by induced sorting and its permuted common prefixes show which strings
-occur twice. Surroundings that are equal as a whole need no sorting.
+occur twice. Surroundings that are equal as a whole need no sorting. The strings
+around very frequent anchors are counted by hash instead, spread over all tasks.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +25,7 @@ from reelhouse.session import new_run_dir
 BASE = 0x9E3779B97F4A7C15
 MARKS = 250  # symbols for the digits of an anchor's number
 BLOCK_BYTES = 4_000_000
-HOT_ANCHOR = 50_000
+HOT_ANCHOR = 50_000  # occurrences up to which the surroundings of an anchor are sorted in one task
 _LARGEST = np.uint64(2**64 - 1)
 
 
@@ -129,30 +128,17 @@ def find_anchors(docs: DataFrame, length: int, anchor: int) -> DataFrame:
 
 
 def surroundings(marked: DataFrame, length: int, anchor: int) -> DataFrame:
-    """Bytes before and after the anchors that need sorting, by ``key``.
-
-    A string around an anchor has half of its other bytes on one side at
-    least, so a very frequent anchor is split by the nearest half on either side.
-    """
+    """Bytes before and after the anchors that need sorting, by ``key``."""
     side = length - anchor
-    half = side // 2
 
     def run(batches):
         for part in slices(batches):
             out = {"key": [], "row": [], "place": [], "before": [], "after": []}
             for row, data, marks in zip(*(part.column(c).to_pylist() for c in ("row", "data", "marks"))):
                 for mark in marks:
-                    at, key = mark["place"], mark["key"]
-                    before, after = data[max(0, at - side):at], data[at + anchor:at + length]
-                    keys = [key]
-                    if mark["hot"]:
-                        sides = [(b"<", before[-half:], half), (b">", after[:side - half], side - half)]
-                        keys = [int.from_bytes(hashlib.blake2b(sign + near, digest_size=8, key=key.to_bytes(8, "little", signed=True)
-                                                               ).digest(), "little", signed=True)
-                                for sign, near, size in sides if len(near) == size]
-                    for k in keys:
-                        for name, value in zip(out, (k, row, at, before, after)):
-                            out[name].append(value)
+                    at = mark["place"]
+                    for name, value in zip(out, (mark["key"], row, at, data[max(0, at - side):at], data[at + anchor:at + length])):
+                        out[name].append(value)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(v, t) for v, t in zip(out.values(), (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
                 names=list(out))
@@ -160,6 +146,40 @@ def surroundings(marked: DataFrame, length: int, anchor: int) -> DataFrame:
     return marked.mapInArrow(run, "key long, row long, place int, before binary, after binary")
 
 
+def frequent_spans(marked: DataFrame, length: int, anchor: int, folder: str) -> DataFrame:
+    """Spans (``row``, ``start``, ``stop``) of strings around the given anchors that occur twice.
+
+    Each string is known by its hash and the number of bytes before its anchor.
+    Counts are partial before they are shuffled, so a string may be in any number of texts.
+    """
+    side = length - anchor
+
+    def run(batches):
+        for part in slices(batches):
+            data, marks = part.column("data").to_pylist(), part.column("marks")
+            sizes = np.array([len(d) for d in data], np.int64)
+            ends, text = np.cumsum(sizes), np.repeat(np.arange(len(data)), marks.value_lengths().to_numpy())
+            places, rows = marks.flatten().field("place").to_numpy(), part.column("row").to_numpy()
+            hashes = Hashes(np.frombuffer(b"".join(data), np.uint8))
+            for some in range(0, len(places), 1 << 14):
+                place, of = places[some:some + (1 << 14)], text[some:some + (1 << 14)]
+                start = place[:, None].astype(np.int64) - np.arange(side + 1)
+                mark, back = np.nonzero((start >= 0) & (start + length <= sizes[of][:, None]))
+                begin = (ends - sizes)[of[mark]] + start[mark, back]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.of(begin, begin + length).view(np.int64)), pa.array(back.astype(np.int32)),
+                     pa.array(rows[of[mark]]), pa.array(place[mark])], names=["string", "back", "row", "place"])
+
+    marked.mapInArrow(run, "string long, back int, row long, place int").write.parquet(f"{folder}/strings")
+    strings = marked.sparkSession.read.parquet(f"{folder}/strings")
+    twice = strings.groupBy("string", "back").agg(F.count("*").alias("n")).where("n > 1")
+    # Strings around one anchor overlap in it, so together they cover one span.
+    return strings.join(twice, ["string", "back"], "left_semi").groupBy("row", "place").agg(
+        F.max("back").alias("most"), F.min("back").alias("least")).select(
+        "row", (F.col("place") - F.col("most")).cast("long").alias("start"),
+        (F.col("place") - F.col("least") + length).cast("long").alias("stop"))
+
+
 def repeated_in_block(keys: np.ndarray, before: list[bytes], after: list[bytes], side: int) -> tuple[np.ndarray, np.ndarray]:
     """Strings that occur twice around equal anchors: row number and bytes before the anchor.
 
@@ -240,11 +260,16 @@ def without_repeats(docs: DataFrame, length: int = 200, anchor: int = 128, text:
      .groupBy("row").agg(F.collect_set(F.struct("place", "key", "whole", "sorts", "hot")).alias("marks"))
      .write.parquet(f"{folder}/anchors"))
     marks = spark.read.parquet(f"{folder}/anchors")
-    differ = marks.select("row", F.filter("marks", lambda m: m["sorts"]).alias("marks")).where("size(marks) > 0")
-    marked = keyed.select(F.col("_row").alias("row"), data).join(differ, "row")
-    spans = (repeated_spans(surroundings(marked, length, anchor), length, anchor)
-             .groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
-    spans.write.parquet(f"{folder}/spans")
+
+    def marked(wanted) -> DataFrame:
+        differ = marks.select("row", F.filter("marks", wanted).alias("marks")).where("size(marks) > 0")
+        return keyed.select(F.col("_row").alias("row"), data).join(differ, "row")
+
+    frequent = lambda m: m["sorts"] & m["hot"]
+    spans = repeated_spans(surroundings(marked(lambda m: m["sorts"] & ~m["hot"]), length, anchor), length, anchor)
+    if not marks.where(F.exists("marks", frequent)).isEmpty():
+        spans = spans.unionByName(frequent_spans(marked(frequent), length, anchor, folder))
+    spans.groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("spans")).write.parquet(f"{folder}/spans")
     side = length - anchor
     equal = F.transform(F.filter("marks", lambda m: m["whole"]), lambda m: F.struct(
         (m["place"] - side).cast("long").alias("start"), (m["place"] + length).cast("long").alias("stop")))

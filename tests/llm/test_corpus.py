@@ -54,6 +54,25 @@ def test_very_frequent_anchors_are_split(spark, rows, monkeypatch):
     assert digest() == expected
 
 
+def test_no_task_sorts_a_passage_of_very_many_texts(spark, monkeypatch):
+    # Made-up texts around one passage.
+    r = random.Random(9)
+    prose = lambda n: "".join(r.choices("abcdefgh ", k=n))
+    passage = prose(600)
+    docs = spark.createDataFrame([(i, f"{prose(300)}<{passage}>{prose(300)}") for i in range(60)], "doc_id long, text string")
+    digest = lambda: {(row.doc_id, bytes(row.rest)) for row in repeated_passages.without_repeats(docs).collect()}
+    expected, sizes, sort = digest(), [], repeated_passages.repeated_spans
+
+    def watched(context, *args):
+        sizes.extend(row["count"] for row in context.groupBy("key").count().collect())
+        return sort(context, *args)
+
+    monkeypatch.setattr(repeated_passages, "HOT_ANCHOR", 20)
+    monkeypatch.setattr(repeated_passages, "repeated_spans", watched)
+    assert digest() == expected and all(len(rest) < 600 for _, rest in expected)
+    assert max(sizes, default=0) <= 20
+
+
 def test_suffix_array_is_the_sorted_order():
     r = random.Random(2)
     for _ in range(60):
