@@ -47,12 +47,14 @@ ENTITY = re.compile(r"""
     """, re.VERBOSE)
 NAME = re.compile(r"\b(?P<title>" + "|".join(t for ts in TITLES.values() for t in ts)
                   + r")\.?[ ](?P<first>[^\W\d_][\w'-]+)(?:[ ](?P<last>[^\W\d_][\w'-]+))?")
-MARK = re.compile(r"[0-9@]|\b(?:M[rsi]|Herr|Frau|M[oam]|Se|Sr)")
+# Every entity holds a digit, an @ or one of these words.
+MARK = re.compile(r"[\d@]")
+MARK_WORDS = ["token", "key", "secret", "password", "passwd", "AKIA", "ghp_", "sk-", *(t for ts in TITLES.values() for t in ts)]
 
 
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, type and value of each entity, in order. Values leave out what only formats them."""
-    if not MARK.search(text):
+    if not MARK.search(text) and not any(word in text for word in MARK_WORDS):
         return
     found = []
     for m in ENTITY.finditer(text):

@@ -144,6 +144,15 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert [found[i].text for i in (5, 6, 7)] == texts[5:]
 
 
+def test_entities_are_found_whatever_else_the_text_holds():
+    # Made-up secrets and names without a digit.
+    texts = [f"my {word}: swordfish" for word in ("token", "key", "secret", "password", "passwd")]
+    texts += [start + "abcdefghijklmnopqrst" for start in ("AKIA", "ghp_", "sk-")]
+    texts += [f"{title} Berg" for titles in surrogates.TITLES.values() for title in titles]
+    for text in texts:
+        assert list(surrogates.entities(text)) == list(surrogates.entities(text + " 1")) != [], text
+
+
 def test_colliding_surrogates_are_told_apart(spark, monkeypatch):
     # Made-up names: more given names than surrogates for them.
     names = ["Mr. " + a + b + "o Smith" for a in "BCDFGHKLMN" for b in "aeiou"]
