@@ -3,7 +3,8 @@
 Detected entities are replaced by made-up ones of the same type and format. A
 surrogate follows from a secret key and the entity's own value, so an entity
 reads the same wherever it occurs, also when it is written with other
-separators. Names keep gender and script. Entities whose surrogates collide with
+separators. Names are found after a title, and then wherever else they stand in the
+same text; their surrogates keep gender and script. Entities whose surrogates collide with
 each other or with a real entity get new ones, so different entities stay different.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,7 +33,12 @@ GIVEN = {("LATIN", "male"): ["Adam", "Bruno", "David", "Emil", "Felix", "Hugo",
          ("LATIN", "female"): ["Alma", "Clara", "Elena", "Emma", "Helena", "Ida", "Julia", "Laura", "Maria", "Nora", "Sofia", "Vera"],
          ("CYRILLIC", "male"): ["Борис", "Виктор", "Иван", "Олег", "Павел", "Юрий"],
          ("CYRILLIC", "female"): ["Анна", "Вера", "Ирина", "Мария", "Ольга", "Юлия"]}
-# Syllables of surnames for surrogates, by script.
+# Ends of further given names, after syllables, by script and gender.
+GIVEN_ENDS = {("LATIN", "male"): ["bert", "fred", "hard", "mund", "rik", "win"],
+              ("LATIN", "female"): ["berta", "ella", "lina", "linda", "rika", "trude"],
+              ("CYRILLIC", "male"): ["бор", "дан", "мир", "слав"],
+              ("CYRILLIC", "female"): ["дана", "лина", "мира", "слава"]}
+# Syllables of names for surrogates, by script.
 SYLLABLES = {"LATIN": ["ba", "del", "fer", "ko", "lan", "mar", "nel", "ro", "san", "tor", "va", "wen"],
              "CYRILLIC": ["ба", "вел", "дор", "ко", "лан", "мар", "не", "ро", "сан", "тор"]}
 
@@ -46,12 +53,25 @@ ENTITY = re.compile(r"""
     | (?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{2,5})(?:[ .-]?\d{2,4}){2,4}(?![\w]))
     """, re.VERBOSE)
 NAME = re.compile(r"\b(?P<title>" + "|".join(t for ts in TITLES.values() for t in ts)
-                  + r")\.?[ ](?P<first>[^\W\d_][\w'-]+)(?:[ ](?P<last>[^\W\d_][\w'-]+))?")
+                  + r")\.?[ ](?P<first>[^\W\d_](?:[\w-]|'(?!s\b)(?=\w))+)(?:[ ](?P<last>[^\W\d_](?:[\w-]|'(?!s\b)(?=\w))+))?")
 # Every entity holds a digit, an @ or one of these words.
 MARK = re.compile(r"[\d@]")
 MARK_WORDS = ["token", "key", "secret", "password", "passwd", "AKIA", "ghp_", "sk-", *(t for ts in TITLES.values() for t in ts)]
 
 
+def mentions(text: str, found: list[tuple[int, int, str, str]]) -> Iterator[tuple[int, int, str, str]]:
+    """Places outside the entities ``found`` where their names stand again, also in capitals."""
+    names = [(kind, value) for _, _, kind, value in found if kind in ("male", "female", "surname")]
+    if not names:
+        return
+    spellings = {value.upper(): (kind, value) for kind, value in names} | {value: (kind, value) for kind, value in names}
+    starts = [start for start, *_ in found]
+    for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(spellings, key=len, reverse=True)))})\b", text):
+        before = bisect_left(starts, m.end())
+        if not before or found[before - 1][1] <= m.start():
+            yield m.start(), m.end(), *spellings[m.group()]
+
+
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, type and value of each entity, in order. Values leave out what only formats them."""
     if not MARK.search(text) and not any(word in text for word in MARK_WORDS):
@@ -75,11 +95,12 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
         if parts[:1] == ["first"]:
             for p in parts:
                 found.append((m.start(p), m.end(p), gender if p == "first" and len(parts) == 2 else "surname", m[p]))
-    end = 0
+    kept, end = [], 0
     for entity in sorted(found):
         if entity[0] >= end:
-            yield entity
+            kept.append(entity)
             end = entity[1]
+    yield from sorted([*kept, *mentions(text, kept)])
 
 
 class Surrogates:
@@ -102,10 +123,11 @@ class Surrogates:
         if kind in ("male", "female", "surname"):
             script = unicodedata.name(value[0], "LATIN").split()[0]
             script = script if script in SYLLABLES else "LATIN"
-            if kind != "surname" and not attempt:
-                made = pick(GIVEN[script, kind])
+            syllables = lambda n: "".join(pick(SYLLABLES[script]) for _ in range(n)).capitalize()
+            if kind == "surname":
+                made = syllables(4 + attempt)
             else:
-                made = "".join(pick(SYLLABLES[script]) for _ in range(4 + attempt)).capitalize()
+                made = syllables(3 + attempt) + pick(GIVEN_ENDS[script, kind]) if attempt else pick(GIVEN[script, kind])
         elif kind == "ip":
             made = ".".join(str(1 + pick(range(254))) for _ in range(4))
         else:

@@ -159,3 +159,20 @@ def test_colliding_surrogates_are_told_apart(spark, monkeypatch):
     df = spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")
     given = [r.text.split()[1] for r in surrogates.replace_entities(df, b"key").collect()]
     assert len(set(given)) == len(names)
+
+
+def test_further_given_names_tell_the_gender():
+    own = surrogates.Surrogates(b"key")
+    for (script, gender), ends in surrogates.GIVEN_ENDS.items():
+        value = "Ann" if script == "LATIN" else "Анна"
+        made = {own.value(gender, value, attempt) for attempt in range(1, 30)}
+        assert len(made) == 29 and all(name.endswith(tuple(ends)) for name in made)
+
+
+def test_names_are_replaced_wherever_the_text_repeats_them(spark):
+    # Made-up names.
+    text = "Smith came. Mr. John Smith's dog left. Smith said, and JOHN too: Smithson, Smith@mail.example.com"
+    row = surrogates.replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"key").first()
+    surname, given = row.text.split()[0], row.text.split()[3]
+    assert row.text.startswith(f"{surname} came. Mr. {given} {surname}'s dog left. {surname} said, and {given.upper()} too: Smithson, ")
+    assert row.n_replaced == 6 and "Smith@" not in row.text and surname != "Smith"
