@@ -19,7 +19,10 @@ from reelhouse.llm.line_rules import let
 # Phrases that name a licence, with its label.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Wording of short notices: label, notice, key phrase.
+_FREE = "is free software you can redistribute it and or modify it under the terms of the gnu"
+_LATER = "general public license as published by the free software foundation either version"
+
+# Wording of short notices, of standard headers and of the licences' own texts: label, notice, key phrase.
 TEMPLATES = [
     ("apache", "licensed under the apache license version 2 0", "apache license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
@@ -30,6 +33,40 @@ TEMPLATES = [
     ("mit", "released under the mit license", "mit license"),
     ("mpl", "subject to the terms of the mozilla public license version 2 0", "mozilla public license"),
     ("reserved", "all rights reserved", "rights reserved"),
+    ("agpl", f"this program {_FREE} affero {_LATER} 3 of the license", "affero general public license"),
+    ("agpl", "the gnu affero general public license is a free copyleft license for software and other kinds of works",
+     "affero general public license"),
+    ("apache", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable "
+     "copyright license to reproduce prepare derivative works of", "contributor hereby grants to you"),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+     "redistributions of source code"),
+    ("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
+    *((f"cc-{short}", f"creative commons {name} {version}", f"commons {name} {version[:3]}")
+      for short, name in (("by", "attribution"), ("by-sa", "attribution sharealike"), ("by-nd", "attribution noderivatives"),
+                          ("by-nc", "attribution noncommercial"), ("by-nc-sa", "attribution noncommercial sharealike"),
+                          ("by-nc-nd", "attribution noncommercial noderivatives"))
+      for version in ("4 0 international", "3 0 unported")),
+    ("cc0", "has waived all copyright and related or neighboring rights to", "waived all copyright and related"),
+    ("cc0", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders all of "
+     "affirmer s copyright and related rights", "affirmer hereby overtly"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license",
+     "eclipse public license"),
+    ("epl", "the accompanying program is provided under the terms of this eclipse public license agreement",
+     "eclipse public license"),
+    ("gpl", f"this program {_FREE} {_LATER} 3 of the license", "gnu general public license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+     "provided that the above copyright notice and this permission notice appear in all copies", "permission notice appear in all copies"),
+    ("lgpl", f"this library {_FREE} lesser {_LATER} 2 1 of the license", "lesser general public license"),
+    ("lgpl", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu "
+     "general public license", "lesser general public license"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+     "files the software to deal in the software without restriction including without limitation the rights to use copy modify "
+     "merge publish distribute sublicense and or sell copies of the software", "to deal in the software without restriction"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("mpl", "each contributor hereby grants you a world wide royalty free non exclusive license a under intellectual property rights "
+     "other than patent or trademark licensable by such contributor", "contributor hereby grants you"),
+    ("unlicense", "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use "
+     "compile sell or distribute this software", "free and unencumbered software"),
 ]
 
 
@@ -58,11 +95,10 @@ def word_weights(docs: DataFrame, text: str = "text") -> dict[str, float]:
     Only one count for each template word reaches the driver.
     """
     vocabulary = sorted({w for _, notice, _ in TEMPLATES for w in notice.split()})
-    line = word_line(F.col(text))
-    counts = docs.select(line.alias("line")).agg(
-        F.count("*").alias("documents"),
-        *(F.count_if(has(F.col("line"), w)).alias(f"w{i}") for i, w in enumerate(vocabulary))).first()
-    return {w: math.log((counts["documents"] + 1) / (counts[f"w{i}"] + 1)) + 0.01 for i, w in enumerate(vocabulary)}
+    # A word line starts with a blank, so every document also has the empty word.
+    held = F.array_intersect(F.split(word_line(F.col(text)), " "), F.lit(["", *vocabulary]))
+    counts = {r["word"]: r["count"] for r in docs.select(F.explode(held).alias("word")).groupBy("word").count().collect()}
+    return {w: math.log((counts.get("", 0) + 1) / (counts.get(w, 0) + 1)) + 0.01 for w in vocabulary}
 
 
 def template_score(words: Column, notice: str, weights: dict[str, float]) -> Column:
@@ -70,8 +106,9 @@ def template_score(words: Column, notice: str, weights: dict[str, float]) -> Col
     parts = notice.split()
     total = sum(weights[p] for p in parts)
     rare = max(range(len(parts)), key=lambda k: weights[parts[k]])
-    aligned = lambda i: sum((F.when(F.get(words, i + k - rare) == p, weights[p] / total).otherwise(0.0)
-                             for k, p in enumerate(parts)), F.lit(0.0))
+    notice_words, shares = F.lit(parts), F.lit([weights[p] / total for p in parts])
+    share = lambda i, k: F.when(F.get(words, i + k - rare) == F.get(notice_words, k), F.get(shares, k)).otherwise(0.0)
+    aligned = lambda i: F.aggregate(F.lit(list(range(len(parts)))), F.lit(0.0), lambda sum_, k: sum_ + share(i, k))
     places = F.filter(F.transform(words, lambda w, i: F.when(w == parts[rare], i)), lambda i: i.isNotNull())
     return F.coalesce(F.array_max(F.transform(places, aligned)), F.lit(0.0))
 

@@ -132,6 +132,30 @@ def test_licence_phrases_match_a_plain_search(docs):
         assert 0 <= row.score <= 1 and set(row.base_labels.split(",")) <= {"", *row.labels.split(",")}
 
 
+def test_licences_are_known_by_their_own_texts(spark):
+    texts = {
+        "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+            documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+            to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons""",
+        "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+            granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+        "gpl,lgpl": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General
+            Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option)""",
+        "agpl,gpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General
+            Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)""",
+        "epl": """This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0
+            which is available at""",
+        "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+        "unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,
+            use, compile, sell, or distribute this software, either in source code form or as a compiled binary""",
+        "": "You may deal with this software as with any other, and distribute copies free of charge.",
+    }
+    docs = spark.createDataFrame([(t, n) for n, t in texts.items()], "text string, expected string")
+    assert {r.expected: r.labels for r in licences.scan(docs).collect()} == {n: n for n in texts}
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block")]
     cases = {"http://a.EXAMPLE.org/es/x?q": "example.org/es/", "http://example.org/en/12/3": "example.org/en/1",
