@@ -144,7 +144,8 @@ def suggest_genres(targets: DataFrame, cast_crew: DataFrame, weights: DataFrame,
 
     The score of a genre is the summed genre profiles of the movie's people
     plus ``prior_weight`` times the genre's overall share, so a movie whose
-    people say little falls back to the common genres.
+    people say little falls back to the common genres. Equal scores are ordered
+    by that share, so every movie gets suggestions, with any ``prior_weight``.
     """
     credits = cast_crew.select(F.col("movie_id").alias("tconst"), "person_id")
     votes = (targets.select("tconst").join(credits, "tconst").join(weights, "person_id")
@@ -153,13 +154,13 @@ def suggest_genres(targets: DataFrame, cast_crew: DataFrame, weights: DataFrame,
     common = [r.genre for r in prior.orderBy(F.desc("prior"), "genre").limit(k).collect()]
     base = (targets.select("tconst").distinct()
             .select("tconst", F.explode(F.array(*[F.lit(g) for g in common])).alias("genre"))
-            if prior_weight > 0 and common else None)
+            if common else None)
     cands = votes.select("tconst", "genre") if base is None else \
         votes.select("tconst", "genre").unionByName(base).distinct()
     scores = (cands.join(votes, ["tconst", "genre"], "left").join(prior, "genre", "left")
               .select("tconst", "genre", (F.coalesce("votes", F.lit(0.0))
-                                          + F.lit(prior_weight) * F.coalesce("prior", F.lit(0.0))).alias("score")))
-    top = top_n_per_group(scores, ["tconst"], [F.col("score").desc(), F.col("genre").asc()], k, rank_col="rank")
+                                          + F.lit(prior_weight) * F.coalesce("prior", F.lit(0.0))).alias("score"), "prior"))
+    top = top_n_per_group(scores, ["tconst"], [F.col("score").desc(), F.col("prior").desc(), F.col("genre").asc()], k, rank_col="rank")
     return top.select("tconst", "genre", "score", "rank")
 
 

@@ -42,3 +42,14 @@ def test_held_out_is_fixed_per_key(spark):
     a = {r.k for r in df.where(learning.held_out("k")).collect()}
     b = {r.k for r in df.where(learning.held_out("k")).collect()}
     assert a == b and 300 < len(a) < 500
+
+
+def test_movies_without_profiles_get_the_most_common_genres(spark):
+    targets = spark.createDataFrame([("credited",), ("stranger",), ("uncredited",)], "tconst string")
+    credits = spark.createDataFrame([("credited", "p"), ("stranger", "q")], "movie_id string, person_id string")
+    weights = spark.createDataFrame([("p", "Horror", 1.0)], "person_id string, genre string, w double")
+    prior = spark.createDataFrame([("Horror", 0.1), ("Comedy", 0.3), ("Drama", 0.6)], "genre string, prior double")
+    for prior_weight in (0.0, 1.0):
+        rows = learning.suggest_genres(targets, credits, weights, prior, 2, prior_weight).collect()
+        found = {t: [r.genre for r in sorted(rows, key=lambda r: r["rank"]) if r.tconst == t] for t in ("credited", "stranger", "uncredited")}
+        assert found == {"credited": ["Horror", "Drama"], "stranger": ["Drama", "Comedy"], "uncredited": ["Drama", "Comedy"]}
