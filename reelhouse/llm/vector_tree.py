@@ -22,6 +22,7 @@ from reelhouse.session import new_run_dir
 
 BLOCK_ROWS = 32_768
 SHARE_ROWS = 8_192
+ROUTE_ROWS = 500
 QUERIES_AT_ONCE = 128
 
 
@@ -199,7 +200,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
     spans = {leaf: (int(end - n), int(end)) for (leaf, n), end in zip(sizes.items(), ends)}
     starts = spark.createDataFrame([(leaf, a, b - a) for leaf, (a, b) in spans.items()], "leaf long, start long, n long")
     spot = F.pmod(F.xxhash64("id"), F.col("n"))
-    shares = queries.count() // SHARE_ROWS + 1
+    asking = queries.count()
+    shares = asking // SHARE_ROWS + 1
     blocks = index.join(F.broadcast(starts), "leaf").select(
         "id", "v", "leaf", F.floor((F.col("start") + spot) / BLOCK_ROWS).alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
@@ -219,7 +221,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
                 ("query_id", pa.int64()), ("q", pa.list_(pa.float64())), ("block", pa.int64()), ("leaves", pa.list_(pa.int64()))]))
 
-    asked = queries.select("id", "v").mapInArrow(route, "query_id long, q array<double>, block long, leaves array<long>").withColumn(
+    # Queries are few bytes but take long to route, so their number decides how many tasks share them.
+    asked = queries.select("id", "v").repartition(asking // ROUTE_ROWS + 1, "id").mapInArrow(route, "query_id long, q array<double>, block long, leaves array<long>").withColumn(
         "share", F.pmod(F.xxhash64("query_id"), F.lit(shares)).cast("int"))
     found = blocks.groupBy("block", "share").cogroup(asked.groupBy("block", "share")).applyInArrow(
         search_block(k), "query_id long, vec_id long, score double")
