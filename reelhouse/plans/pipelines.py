@@ -5,35 +5,35 @@ and replace only the run date's partitions, so earlier dates stay and a rerun
 of a date is idempotent. Layers hand data over through the stored tables
 only, and each layer reads just the run date's partition.
 
-The strict daily run writes bronze, silver and the three upserted gold tables as
-new versions, appends the reject log, and shows all versions together; a failed
-step is logged and leaves every table readable in its previous version.
+The strict run writes bronze, silver and the three upserted gold tables and appends
+the reject log, and publishes them all with one commit record; a failed step is
+logged and leaves every table as the run before left it.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.operators.merge import merge_upsert
 from reelhouse.plans import lenient, strict
 from reelhouse.schemas import DEFAULT_RUN_DATE, DEFAULT_RUN_TS, LENIENT_BRONZE_NAMES, RAW_COLUMNS, raw_schema
 from reelhouse.sources.raw import MissingTableError, read_raw, read_table, read_tsv
 from reelhouse.sources.tables import (
     export_csv,
-    latest_version_path,
     path_exists,
     publish_version,
-    read_latest,
     read_snapshot,
-    show_versions,
     write_append,
     write_snapshot,
 )
+from reelhouse.sources.warehouse import Run, Warehouse, together
 
 log = logging.getLogger(__name__)
 
@@ -231,63 +231,67 @@ STATE_TABLES = {
 }
 
 
-def _current_gold(spark: SparkSession, warehouse: str, name: str, root: str) -> DataFrame:
-    """The newest published version of a gold table, or the seed state table."""
-    if latest_version_path(spark, f"{warehouse}/gold/{name}") is not None:
-        return read_latest(spark, f"{warehouse}/gold/{name}")
-    return read_table(spark, root, STATE_TABLES[name])
+def merge_gold(run: Run, root: str, run_ts: _dt.datetime) -> None:
+    """Upsert the run's silver tables into the three gold tables, popularity first.
+
+    A gold table that no run has published yet starts from its state table in ``root``.
+    """
+    def upsert(name: str, source: DataFrame, keys: list[str], **options) -> DataFrame:
+        table = f"gold/{name}"
+        initial = None if table in run.tables else read_table(run.house.spark, root, STATE_TABLES[name])
+        return run.merge(table, source, keys, lambda stored, rows: merge_upsert(stored, rows, keys, run_ts), initial, **options)
+
+    movies, ratings, crew = (run.read(f"silver/{t}") for t in ("movies", "ratings", "cast_crew"))
+    pop = upsert("movie_popularity", strict.popularity_source(movies, ratings), ["movie_id"])
+    # A few rows for each genre, and a few directors.
+    together(
+        lambda: upsert("top_movies_by_genre_table", strict.top_by_genre_source(pop, movies, ratings), ["genre", "movie_id"], buckets=1),
+        lambda: upsert("director_analytics_table", strict.top_directors_source(pop, movies, crew), ["director"], buckets=1, null_keys=True))
+
+
+def run_strict(house: Warehouse, name: str, read_tables: Callable[[], dict[str, DataFrame]], root: str, run_ts: _dt.datetime,
+               checked_rows_only: bool = False) -> DataFrame:
+    """Bronze refresh, silver with reject log, then the three gold upserts, published together as run ``name``.
+
+    Silver is built from the raw tables that ``read_tables`` gives, or with ``checked_rows_only`` from the bronze tables, which leave out
+    rows that are too wide. A failing step is appended to the error log with a NULL ``error_row`` and re-raised;
+    every table then stays as the run before left it, and rejects are logged only by the run that succeeds.
+    """
+    spark = house.spark
+    try:
+        raw = read_tables()
+        with house.begin(name) as run:
+            bronze = {t: strict.bronze_refresh(raw[t], t, run_ts) for t in RAW_COLUMNS}
+            together(*[lambda t=t: run.replace(f"bronze/{t}", bronze[t][0]) for t in RAW_COLUMNS],
+                     lambda: run.append("bronze/rejects", reduce(DataFrame.unionByName, [rejects for _, rejects in bronze.values()])))
+            source = {t: run.read(f"bronze/{t}") for t in RAW_COLUMNS} if checked_rows_only else raw
+            titles, ratings, credits, names = (source[t] for t in ("title_basics", "title_ratings", "title_principals", "name_basics"))
+            *_, logged = together(
+                lambda: run.replace("silver/movies", strict.silver_movies(titles, run_ts)),
+                lambda: run.replace("silver/ratings", strict.silver_ratings(ratings, run_ts)),
+                lambda: run.replace("silver/cast_crew", strict.silver_cast_crew(credits, names, run_ts)),
+                lambda: run.append("silver/error_log", strict.error_log(titles, ratings, credits, names, run_ts)))
+            merge_gold(run, root, run_ts)
+    except Exception as exc:
+        failure = spark.createDataFrame(
+            [(strict.PROC_NAME, None, f"run failed: {type(exc).__name__}: {exc}", run_ts)], strict.ERROR_LOG_SCHEMA)
+        with house.begin(f"{name}, failed") as note:
+            note.append("silver/error_log", failure)
+        log.error("strict run %s failed: %s", name, exc)
+        raise
+    tables = [*(f"bronze/{t}" for t in RAW_COLUMNS), "silver/movies", "silver/ratings", "silver/cast_crew", *(f"gold/{t}" for t in STATE_TABLES)]
+    return spark.createDataFrame([(*t.split("/"), run.size(t)) for t in tables] + [("silver", "error_log", logged)], STRICT_RESULT_SCHEMA)
 
 
 def run_strict_daily(spark: SparkSession, root: str, warehouse: str, run_ts: _dt.datetime = DEFAULT_RUN_TS,
                      dump_files: dict[str, str] | None = None) -> DataFrame:
-    """Bronze refresh, silver with reject log, then the three gold upserts.
+    """The strict run of one day; one run timestamp stamps every table.
 
     Raw tables come from ``root``, or from the tab-separated ``dump_files``, which map
     raw table names to files or folders; the first run takes its gold tables from ``root``.
-    One run timestamp stamps every table. All new versions become visible together at
-    the end. A failing step stops the run, is appended to the error log with a NULL
-    ``error_row`` and re-raised; every table then keeps its previous version, and
-    the rejects are logged only by the run that succeeds.
     """
-    counts: list[tuple[str, str, int]] = []
-    finished: list[str] = []
-    error_log = f"{warehouse}/silver/error_log"
-
-    def store(layer: str, name: str, df: DataFrame) -> DataFrame:
-        path, n = publish_version(df, f"{warehouse}/{layer}/{name}", visible=False)
-        finished.append(path)
-        counts.append((layer, name, n))
-        return spark.read.parquet(path)
-
-    def gold(name: str) -> DataFrame:
-        return _current_gold(spark, warehouse, name, root)
-
-    try:
-        f = strict.StrictFrames(spark, root, run_ts, dump_files)
-        overlong = []
-        for table in RAW_COLUMNS:
-            loaded, rejects = strict.bronze_refresh(f.raw(table), table, run_ts)
-            store("bronze", table, loaded)
-            overlong.append(rejects)
-        movies, ratings, crew = (store("silver", name, df) for name, df in (
-            ("movies", f.movies), ("ratings", f.ratings), ("cast_crew", f.cast_crew)))
-        pop = store("gold", "movie_popularity",
-                    strict.merge_popularity(gold("movie_popularity"), movies, ratings, run_ts))
-        store("gold", "top_movies_by_genre_table",
-              strict.merge_top_by_genre(gold("top_movies_by_genre_table"), pop, movies, ratings, run_ts))
-        store("gold", "director_analytics_table",
-              strict.merge_directors(gold("director_analytics_table"), pop, movies, crew, run_ts))
-        write_append(reduce(DataFrame.unionByName, overlong), f"{warehouse}/bronze/_rejects", ["table_name"])
-        counts.append(("silver", "error_log", write_append(f.error_log, error_log)))
-        show_versions(spark, finished)
-    except Exception as exc:
-        failure = spark.createDataFrame(
-            [(strict.PROC_NAME, None, f"run failed: {type(exc).__name__}: {exc}", run_ts)],
-            strict.ERROR_LOG_SCHEMA)
-        write_append(failure, error_log)
-        log.error("strict daily run failed: %s", exc)
-        raise
-    return spark.createDataFrame(counts, STRICT_RESULT_SCHEMA)
+    return run_strict(Warehouse(spark, warehouse), run_ts.isoformat(), lambda: strict.raw_tables(spark, root, dump_files),
+                      root, run_ts)
 
 
 # ---------------------------------------------------------------- jobs

@@ -194,8 +194,8 @@ def load_metrics(titles: DataFrame, ratings: DataFrame, principals: DataFrame, n
     def entity(name, staged, keys, loaded, loaded_keys, logged, log_key):
         groups = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
         not_loaded = groups.join(loaded.select(*loaded_keys).toDF(*keys), list(keys), "left_anti")
-        logged_ids = logged.select(F.col("error_row").alias(log_key)).distinct()
-        unlogged = not_loaded.join(logged_ids, [log_key], "left_anti")
+        logged_ids = logged.select("error_row").distinct()
+        unlogged = not_loaded.join(logged_ids, F.col(log_key).eqNullSafe(F.col("error_row")), "left_anti")
         counts = (groups.select(F.lit("staged_rows").alias("m"), F.col("n").alias("v"))
                   .unionByName(groups.select(F.lit("distinct_keys").alias("m"), F.lit(1).cast("bigint").alias("v")))
                   .unionByName(loaded.select(F.lit("loaded_rows").alias("m"), F.lit(1).cast("bigint").alias("v")))
@@ -307,19 +307,20 @@ def rating_ranking(movies: DataFrame, ratings: DataFrame, n: int = 10) -> DataFr
 
 # ---------------------------------------------------------------- frames and jobs
 
-class StrictFrames:
-    """Lazily built strict frames over a folder of raw and stored tables.
+def raw_tables(spark: SparkSession, root: str, dump_files: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """The raw tables in ``root``, or those in the tab-separated ``dump_files``."""
+    if dump_files:
+        return {t: read_tsv_verbatim(spark, dump_files[t], t) for t in RAW_COLUMNS}
+    return {t: read_raw(spark, root, t) for t in RAW_COLUMNS}
 
-    With ``dump_files`` the raw tables are read from these tab-separated files instead.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, run_ts: _dt.datetime = DEFAULT_RUN_TS,
-                 dump_files: dict[str, str] | None = None):
-        self.spark, self.root, self.run_ts, self.dump_files = spark, root, run_ts, dump_files
+class StrictFrames:
+    """Lazily built strict frames over a folder of raw and stored tables."""
+
+    def __init__(self, spark: SparkSession, root: str, run_ts: _dt.datetime = DEFAULT_RUN_TS):
+        self.spark, self.root, self.run_ts = spark, root, run_ts
 
     def raw(self, table: str) -> DataFrame:
-        if self.dump_files:
-            return read_tsv_verbatim(self.spark, self.dump_files[table], table)
         return read_raw(self.spark, self.root, table)
 
     @property

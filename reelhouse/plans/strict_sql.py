@@ -206,7 +206,7 @@ SELECT 'cast_crew', (SELECT sum(n) FROM crew_groups)::BIGINT, (SELECT count(*) F
   (SELECT count(*) FROM crew_groups g
    WHERE NOT EXISTS (SELECT 1 FROM silver_cast_crew s WHERE s.movie_id = g.movie_id
                      AND s.person_id IS NOT DISTINCT FROM g.person_id)
-     AND NOT EXISTS (SELECT 1 FROM error_log e WHERE e.error_desc LIKE 'Unmatched%' AND e.error_row = g.person_id))
+     AND NOT EXISTS (SELECT 1 FROM error_log e WHERE e.error_desc LIKE 'Unmatched%' AND e.error_row IS NOT DISTINCT FROM g.person_id))
 """
 
 # The popularity table after merging the same day twice (2027-01-10, then 2027-01-11).

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6,})$")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, the path itself and the JVM."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -27,12 +28,12 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
+    fs, p, _ = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def _complete_versions(spark: SparkSession, table: str) -> list[int]:
-    fs, p, jvm = _fs(spark, table)
+    fs, p, jvm = file_system(spark, table)
     if not fs.exists(p):
         return []
     found = []
@@ -45,7 +46,7 @@ def _complete_versions(spark: SparkSession, table: str) -> list[int]:
 
 
 def _all_versions(spark: SparkSession, table: str) -> list[int]:
-    fs, p, _ = _fs(spark, table)
+    fs, p, _ = file_system(spark, table)
     if not fs.exists(p):
         return []
     return sorted(int(m.group(1)) for s in fs.listStatus(p)
@@ -71,31 +72,22 @@ def read_latest(spark: SparkSession, table: str, schema: T.StructType | str | No
     return spark.read.parquet(path)
 
 
-def publish_version(df: DataFrame, table: str, visible: bool = True) -> tuple[str, int]:
+def publish_version(df: DataFrame, table: str) -> tuple[str, int]:
     """Write ``df`` as the next version of ``table``; return its path and row count.
 
     The new version becomes visible to :func:`read_latest` only once Spark's
     committer has written ``_SUCCESS``; a failed write leaves the previous
-    version in place. With ``visible`` off that file is left out, and
-    :func:`show_versions` adds it later.
+    version in place. Tables that must change together belong in a
+    :class:`reelhouse.sources.warehouse.Warehouse`.
     """
-    spark = df.sparkSession
-    taken = _all_versions(spark, table)
+    taken = _all_versions(df.sparkSession, table)
     nxt = (taken[-1] + 1) if taken else 1
     path = f"{table.rstrip('/')}/v{nxt:06d}"
     obs = Observation(f"publish_{nxt}")
-    (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-       .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", str(visible).lower()).parquet(path))
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     return path, int(obs.get["rows"])
 
 
-def show_versions(spark: SparkSession, paths: list[str]) -> None:
-    """Make finished versions of several tables visible, one right after the other."""
-    for path in paths:
-        fs, p, _ = _fs(spark, f"{path}/_SUCCESS")
-        fs.create(p, True).close()
-
-
 def write_snapshot(df: DataFrame, path: str, date_col: str = "ingestion_date", dates: list | None = None) -> int:
     """Store rows partitioned by ``date_col``, replacing only the dates present.
 

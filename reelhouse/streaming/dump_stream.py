@@ -1,6 +1,6 @@
 """Structured Streaming jobs over delivered dump lines.
 
-Dump lines land as Parquet files in a landing folder, in landing order. Three
+Dump lines land as Parquet files in a landing folder, in landing order. Four
 jobs consume them, each with its own checkpoint so a stopped job restarts
 where it left off:
 
@@ -11,24 +11,34 @@ where it left off:
 * ``start_latest_rating`` keeps, per title, the valid rating line of the
   newest dump day (then the largest file and line) in one table, whatever the
   order in which lines land.
+* ``start_movie_popularity`` keeps the score of every movie, whichever of its
+  title and rating lines comes first.
 
-Every micro-batch writes its output into partitions tagged with its batch id
-using dynamic partition overwrite, so a batch replayed after a failure
+Every micro-batch of the first two writes its output into partitions tagged with
+its batch id using dynamic partition overwrite, so a batch replayed after a failure
 replaces its own earlier attempt instead of adding to it: outputs are exactly
 once. Earlier deliveries are looked up only in the dump days present in the
 batch, so the lookup reads a few date partitions, not the whole table.
+
+The last two keep the newest lines of each title in Spark's state store, as a running
+aggregate. A batch passes on only the titles that it changes, and these are merged into
+a bucketed table together with the batch's number, which keeps a replayed batch out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reelhouse.functions.scalars import parse_double, parse_int
+from reelhouse.functions.scalars import log_weighted_score, parse_double, parse_int
 from reelhouse.plans.dumps import LINE_KEY, classify
-from reelhouse.sources.tables import path_exists, read_latest
+from reelhouse.schemas import MARKER
+from reelhouse.sources.tables import path_exists
+from reelhouse.sources.warehouse import Warehouse
 
 DUMP_LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -139,41 +149,93 @@ def daily_line_counts_table(spark: SparkSession, counts_table: str) -> DataFrame
 
 # ---------------------------------------------------------------- latest rating per title
 
-LATEST_COLUMNS = ("tconst", "average_rating", "num_votes", "dump_date", "file_name", "line_no")
-LATEST_SCHEMA = "tconst string, average_rating double, num_votes int, dump_date date, file_name string, line_no long"
-
-
-def latest_ratings(ratings: DataFrame) -> DataFrame:
-    """Per title the rating of the newest dump day, then of the largest file and line."""
-    best = F.max(F.struct("dump_date", "file_name", "line_no", "average_rating", "num_votes"))
-    return ratings.groupBy("tconst").agg(best.alias("b")).select("tconst", *(f"b.{c}" for c in LATEST_COLUMNS[1:]))
+RATING_SCHEMA = "tconst string, average_rating double, num_votes int, dump_date date, file_name string, line_no long"
+POPULARITY_SCHEMA = "movie_id string, title string, year int, average_rating double, num_votes int, popularity_score double"
+# Of several deliveries of a line the first counts: the one with the longest time before this moment.
+_FIRST_DELIVERY = "timestampdiff(MICROSECOND, landed_at, TIMESTAMP_NTZ'9999-01-01 00:00:00')"
 
 
-def latest_rating_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Merge this batch's first-delivered, valid rating lines into the table of latest ratings.
+def newest_lines(lines: DataFrame) -> DataFrame:
+    """Per title (``tconst``) its newest ``title`` line and its newest valid ``rating`` line, of the latest dump day,
+    then the largest file and line; NULL where there is none yet. Works on a stream as well as a batch.
 
     A rating is valid if it is a number from 0 to 10 and its votes are a
-    non-negative 32-bit integer (outer spaces allowed). Each batch publishes
-    the next version of the table; a replayed batch replaces its own.
+    non-negative 32-bit integer (outer spaces allowed).
     """
-    spark = batch.sparkSession
-    fresh = _store_first_deliveries(batch.where(F.col("dataset") == "title.ratings"), f"{table}/lines", batch_id)
-    typed = fresh.where(F.col("kind") == "ok").select(
-        F.get("fields", 0).alias("tconst"), parse_double(F.get("fields", 1), strip_spaces=True).alias("average_rating"),
-        parse_int(F.get("fields", 2), strip_spaces=True).alias("num_votes"), "dump_date", "file_name", "line_no")
-    valid = typed.where(F.col("average_rating").between(0, 10) & (F.col("num_votes") >= 0))
-    before = read_latest(spark, f"{table}/latest", LATEST_SCHEMA, before=batch_id + 1).select(*LATEST_COLUMNS)
-    latest_ratings(before.unionByName(valid)).write.mode("overwrite").parquet(f"{table}/latest/v{batch_id + 1:06d}")
+    text = lambda i: F.get("fields", F.lit(i))
+    rating, votes = parse_double(text(1), strip_spaces=True), parse_int(text(2), strip_spaces=True)
+    place = ["dump_date", "file_name", "line_no", F.expr(_FIRST_DELIVERY).alias("first"), (-F.col("line_id")).alias("id")]
+    is_title = F.col("dataset") == "title.basics"
+    valid = (F.col("dataset") == "title.ratings") & rating.between(0, 10) & (votes >= 0)
+    title = F.struct(*place, text(1).alias("type"), text(2).alias("title"), text(5).alias("year"), text(8).alias("genres"))
+    rated = F.struct(*place, rating.alias("average_rating"), votes.alias("num_votes"))
+    return (classify(lines).where((F.col("kind") == "ok") & F.col("dataset").isin("title.basics", "title.ratings"))
+            .groupBy(text(0).alias("tconst")).agg(F.max(F.when(is_title, title)).alias("title"), F.max(F.when(valid, rated)).alias("rating")))
+
+
+def scored_titles(newest: DataFrame) -> DataFrame:
+    """Score of each title, and ``current``: whether it has both lines and is a movie since 2000 by its newest title line."""
+    year = parse_int("title.year", strip_spaces=True)
+    current = (F.col("title.type") == "movie") & (year >= 2000) & F.col("rating").isNotNull()
+    return newest.select(
+        F.col("tconst").alias("movie_id"), F.nullif(F.col("title.title"), F.lit(MARKER)).alias("title"), year.alias("year"),
+        "rating.average_rating", "rating.num_votes", log_weighted_score("rating.average_rating", "rating.num_votes").alias("popularity_score"),
+        F.coalesce(current, F.lit(False)).alias("current"))
+
+
+def latest_ratings(newest: DataFrame) -> DataFrame:
+    """Latest valid rating of each title, and ``current``: whether it has one."""
+    return newest.select("tconst", *(f"rating.{c}" for c in ("average_rating", "num_votes", "dump_date", "file_name", "line_no")),
+                         F.col("rating").isNotNull().alias("current"))
+
+
+def merge_changes(changes: DataFrame, key: str, schema: str, batch: int, house: Warehouse, checkpoint: str) -> None:
+    """Replace the stored rows of all changed keys by those that are ``current``; once for each batch."""
+    done = house.record().get("stream", [checkpoint, -1])
+    if done[0] == checkpoint and done[1] >= batch:
+        return
+    empty = changes.sparkSession.createDataFrame([], schema)
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.join(new.select(key), key, "left_anti").select(empty.columns).unionByName(new.where("current").select(empty.columns))
+
+    with house.begin(f"batch {batch}") as run:
+        run.merge("current", changes, [key], combine, empty)
+        run.changes = {"runs": {}, "stream": [checkpoint, batch]}
+
+
+def _start_table(lines: DataFrame, make: Callable[[DataFrame], DataFrame], key: str, schema: str, table: str, checkpoint: str,
+                 available_now: bool) -> StreamingQuery:
+    """Keep what ``make`` gives for the newest lines of every title current in ``table``."""
+    def merge(batch: DataFrame, number: int) -> None:
+        merge_changes(make(batch), key, schema, number, Warehouse(batch.sparkSession, table), checkpoint)
+
+    writer = newest_lines(lines).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def current_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Current rows of a table that a stream keeps; empty before the first batch."""
+    house = Warehouse(spark, table)
+    return house.read("current") if house.record()["number"] else spark.createDataFrame([], schema)
 
 
 def start_latest_rating(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the latest rating of every title in ``table``."""
-    writer = (lines.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: latest_rating_batch(df, bid, table)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Keep the latest valid rating of every title in ``table``."""
+    return _start_table(lines.where(F.col("dataset") == "title.ratings"), latest_ratings, "tconst", RATING_SCHEMA, table, checkpoint, available_now)
 
 
 def latest_rating_table(spark: SparkSession, table: str) -> DataFrame:
     """Current latest rating per title."""
-    return read_latest(spark, f"{table}/latest", LATEST_SCHEMA).select(*LATEST_COLUMNS)
+    return current_table(spark, table, RATING_SCHEMA)
+
+
+def start_movie_popularity(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the score of every movie since 2000 current in ``table``."""
+    return _start_table(lines, scored_titles, "movie_id", POPULARITY_SCHEMA, table, checkpoint, available_now)
+
+
+def movie_popularity_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current scores of all movies."""
+    return current_table(spark, table, POPULARITY_SCHEMA)

@@ -9,7 +9,7 @@ import pytest
 
 from reelhouse.plans import pipelines, pipelines_sql, strict, strict_sql
 from reelhouse.sources.raw import MissingTableError
-from reelhouse.sources.tables import latest_version_path, read_latest
+from reelhouse.sources.warehouse import Run, Warehouse
 from tests.conftest import assert_matches_sql, data_dir
 
 CASES = [
@@ -41,38 +41,47 @@ def test_merge_rerun_changes_only_update_stamps(spark):
 
 def test_failed_daily_run_is_logged_and_keeps_versions(spark, tmp_path):
     root = data_dir("sf0.001")
-    warehouse = str(tmp_path / "wh")
-    pipelines.run_strict_daily(spark, root, warehouse)
-    before = read_latest(spark, f"{warehouse}/gold/movie_popularity").count()
+    house = Warehouse(spark, str(tmp_path / "wh"))
+    pipelines.run_strict_daily(spark, root, house.root)
+    before = house.record()["tables"]
     with pytest.raises(MissingTableError):
-        pipelines.run_strict_daily(spark, str(tmp_path / "no-such-folder"), warehouse, dt.datetime(2027, 1, 11))
-    assert read_latest(spark, f"{warehouse}/gold/movie_popularity").count() == before
-    log = spark.read.parquet(f"{warehouse}/silver/error_log")
-    failures = log.where("error_row IS NULL AND error_desc LIKE 'run failed%'").collect()
+        pipelines.run_strict_daily(spark, str(tmp_path / "no-such-folder"), house.root, dt.datetime(2027, 1, 11))
+    after = house.record()["tables"]
+    assert {t for t in after if after[t] != before[t]} == {"silver/error_log"}
+    failures = house.read("silver/error_log").where("error_row IS NULL AND error_desc LIKE 'run failed%'").collect()
     assert len(failures) == 1 and failures[0].timestamp == dt.datetime(2027, 1, 11)
 
 
 def test_daily_run_shows_all_tables_or_none(spark, tmp_path, monkeypatch):
-    root, warehouse = data_dir("odd"), str(tmp_path / "wh")
-    tables = [f"{r.layer}/{r.table_name}" for r in pipelines.run_strict_daily(spark, root, warehouse).collect()
+    root, house = data_dir("odd"), Warehouse(spark, str(tmp_path / "wh"))
+    tables = [f"{r.layer}/{r.table_name}" for r in pipelines.run_strict_daily(spark, root, house.root).collect()
               if r.table_name != "error_log"]
-    versions = lambda: {t: latest_version_path(spark, f"{warehouse}/{t}") for t in tables}
-    rejects = lambda: spark.read.parquet(f"{warehouse}/silver/error_log").where("error_row IS NOT NULL").count()
-    first, logged, write = versions(), rejects(), pipelines.publish_version
-    assert len(tables) == 10 and None not in first.values() and logged
-    for failing in ("bronze/title_ratings", "silver/cast_crew", "gold/director_analytics_table"):
-        def publish(df, table, **options):
-            if table.endswith(failing):
-                raise OSError("disk full")
-            return write(df, table, **options)
-
-        monkeypatch.setattr(pipelines, "publish_version", publish)
+    folders = lambda: {t: {p["folder"] for p in house.record()["tables"][t]["parts"].values()} for t in tables}
+    rejects = lambda: house.read("silver/error_log").where("error_row IS NOT NULL").count()
+    first, logged, write, publish = folders(), rejects(), Run._write, Warehouse.add_record
+    assert len(tables) == 10 and all(first.values()) and logged
+    for failing in ("bronze/title_ratings", "silver/cast_crew", "gold/director_analytics_table", "silver/error_log", "_commits"):
+        def fail_once(original, wanted):
+            def call(self, *args):
+                if wanted(*args):
+                    monkeypatch.setattr(Run, "_write", write)
+                    monkeypatch.setattr(Warehouse, "add_record", publish)
+                    raise OSError("disk full")
+                return original(self, *args)
+            return call
+
+        monkeypatch.setattr(Run, "_write", fail_once(write, lambda df, folder, by=None: folder.startswith(failing)))
+        monkeypatch.setattr(Warehouse, "add_record", fail_once(publish, lambda record: failing == "_commits"))
         with pytest.raises(OSError, match="disk full"):
-            pipelines.run_strict_daily(spark, root, warehouse)
-        assert versions() == first and rejects() == logged
-    monkeypatch.setattr(pipelines, "publish_version", write)
-    pipelines.run_strict_daily(spark, root, warehouse)
-    assert not set(versions().values()) & set(first.values()) and rejects() == 2 * logged
+            pipelines.run_strict_daily(spark, root, house.root)
+        assert folders() == first and rejects() == logged
+        kept = {f for parts in folders().values() for f in parts}
+        stored = {os.path.relpath(str(p), house.root) for t in tables for p in (tmp_path / "wh" / t).iterdir()}
+        # Nothing is left of the failed run, unless its commit failed.
+        assert failing == "_commits" or all(any(f.startswith(s) for f in kept) for s in stored)
+    pipelines.run_strict_daily(spark, root, house.root)
+    assert all(not folders()[t] & first[t] for t in tables) and rejects() == 2 * logged
+    assert house.read("gold/movie_popularity", 1).count() == house.read("gold/movie_popularity").count()
 
 
 def _write_tsv_gz(path, lines):
@@ -136,9 +145,9 @@ def test_strict_run_from_dump_files(spark, tiny_dumps, tmp_path):
     counts = {(r.layer, r.table_name): r.row_count for r in pipelines.run_strict_daily(
         spark, data_dir("odd"), warehouse, dt.datetime(2027, 1, 10), dump_files=tiny_dumps).collect()}
     assert counts[("bronze", "title_basics")] == 4 and counts[("silver", "ratings")] == 3
-    movies = read_latest(spark, f"{warehouse}/silver/movies").collect()
+    movies = Warehouse(spark, warehouse).read("silver/movies").collect()
     assert [(r.movie_id, r.title, r.runtime_minutes) for r in movies] == [("tt1", '"Alpha', 100)]
-    scored = read_latest(spark, f"{warehouse}/gold/movie_popularity").where("movie_id = 'tt1'").collect()
+    scored = Warehouse(spark, warehouse).read("gold/movie_popularity").where("movie_id = 'tt1'").collect()
     assert [(r.title, r.average_rating, r.num_votes) for r in scored] == [('"Alpha', 8.0, 10000)]
 
 
@@ -197,8 +206,8 @@ def test_second_daily_run_upserts_into_the_first(spark, tmp_path):
     pipelines.run_strict_daily(spark, root, warehouse, dt.datetime(2027, 1, 10))
     second = {(r.layer, r.table_name): r.row_count
               for r in pipelines.run_strict_daily(spark, root, warehouse, dt.datetime(2027, 1, 11)).collect()}
-    popularity = read_latest(spark, f"{warehouse}/gold/movie_popularity")
+    popularity = Warehouse(spark, warehouse).read("gold/movie_popularity")
     assert_matches_sql(popularity.select(*strict.merge_rerun_job(spark, root).columns),
                        strict_sql.STRICT_MERGE_RERUN_SQL, root)
-    log = spark.read.parquet(f"{warehouse}/silver/error_log")
+    log = Warehouse(spark, warehouse).read("silver/error_log")
     assert log.count() == 2 * second[("silver", "error_log")]
