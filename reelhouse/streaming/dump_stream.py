@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -151,36 +151,42 @@ def daily_line_counts_table(spark: SparkSession, counts_table: str) -> DataFrame
 
 RATING_SCHEMA = "tconst string, average_rating double, num_votes int, dump_date date, file_name string, line_no long"
 POPULARITY_SCHEMA = "movie_id string, title string, year int, average_rating double, num_votes int, popularity_score double"
-# Of several deliveries of a line the first counts: the one with the longest time before this moment.
-_FIRST_DELIVERY = "timestampdiff(MICROSECOND, landed_at, TIMESTAMP_NTZ'9999-01-01 00:00:00')"
 
 
-def newest_lines(lines: DataFrame) -> DataFrame:
-    """Per title (``tconst``) its newest ``title`` line and its newest valid ``rating`` line, of the latest dump day,
-    then the largest file and line; NULL where there is none yet. Works on a stream as well as a batch.
+def first_delivery() -> list[Column]:
+    """Columns that are largest for the first of several deliveries of a line."""
+    return [F.expr("timestampdiff(MICROSECOND, landed_at, TIMESTAMP_NTZ'9999-01-01 00:00:00')").alias("first"), (-F.col("line_id")).alias("id")]
+
+
+def newest_lines(lines: DataFrame, *by: str) -> DataFrame:
+    """Per title (``tconst``), and ``by`` further columns, its newest ``title`` line and its newest valid ``rating`` line, of
+    the latest dump day, then the largest file and line; NULL where there is none yet. Works on a stream as well as a batch.
 
     A rating is valid if it is a number from 0 to 10 and its votes are a
     non-negative 32-bit integer (outer spaces allowed).
     """
     text = lambda i: F.get("fields", F.lit(i))
     rating, votes = parse_double(text(1), strip_spaces=True), parse_int(text(2), strip_spaces=True)
-    place = ["dump_date", "file_name", "line_no", F.expr(_FIRST_DELIVERY).alias("first"), (-F.col("line_id")).alias("id")]
+    place = ["dump_date", "file_name", "line_no", *first_delivery()]
     is_title = F.col("dataset") == "title.basics"
     valid = (F.col("dataset") == "title.ratings") & rating.between(0, 10) & (votes >= 0)
     title = F.struct(*place, text(1).alias("type"), text(2).alias("title"), text(5).alias("year"), text(8).alias("genres"))
     rated = F.struct(*place, rating.alias("average_rating"), votes.alias("num_votes"))
     return (classify(lines).where((F.col("kind") == "ok") & F.col("dataset").isin("title.basics", "title.ratings"))
-            .groupBy(text(0).alias("tconst")).agg(F.max(F.when(is_title, title)).alias("title"), F.max(F.when(valid, rated)).alias("rating")))
+            .groupBy(text(0).alias("tconst"), *by).agg(F.max(F.when(is_title, title)).alias("title"), F.max(F.when(valid, rated)).alias("rating")))
 
 
-def scored_titles(newest: DataFrame) -> DataFrame:
-    """Score of each title, and ``current``: whether it has both lines and is a movie since 2000 by its newest title line."""
+def scored_titles(newest: DataFrame, *others: str | Column) -> DataFrame:
+    """Score of each title, and ``current``: whether it has both lines and is a movie since 2000 by its newest title line.
+
+    ``others`` are further columns to keep.
+    """
     year = parse_int("title.year", strip_spaces=True)
     current = (F.col("title.type") == "movie") & (year >= 2000) & F.col("rating").isNotNull()
     return newest.select(
         F.col("tconst").alias("movie_id"), F.nullif(F.col("title.title"), F.lit(MARKER)).alias("title"), year.alias("year"),
         "rating.average_rating", "rating.num_votes", log_weighted_score("rating.average_rating", "rating.num_votes").alias("popularity_score"),
-        F.coalesce(current, F.lit(False)).alias("current"))
+        F.coalesce(current, F.lit(False)).alias("current"), *others)
 
 
 def latest_ratings(newest: DataFrame) -> DataFrame:
