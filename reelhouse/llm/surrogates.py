@@ -43,7 +43,7 @@ SYLLABLES = {"LATIN": ["ba", "del", "fer", "ko", "lan", "mar", "nel", "ro", "san
              "CYRILLIC": ["ба", "вел", "дор", "ко", "лан", "мар", "не", "ро", "сан", "тор"]}
 
 ENTITY = re.compile(r"""
-      (?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)
+      (?P<email>(?<![\w.+%-])[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)
     | (?P<secret>(?:(?<=token)|(?<=key)|(?<=secret)|(?<=password)|(?<=passwd))["']?\s*[:=]\s*["']?[^\s"',;]{6,}
         | \b(?=[a-fA-F]*\d)[0-9a-fA-F]{32,}\b | \b(?:AKIA|ghp_|sk-)[0-9A-Za-z_-]{16,})
     | (?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[0-9A-Z]{4}){3,7}(?:[ ]?[0-9A-Z]{1,3})?\b)
@@ -54,6 +54,8 @@ ENTITY = re.compile(r"""
     """, re.VERBOSE)
 NAME = re.compile(r"\b(?P<title>" + "|".join(t for ts in TITLES.values() for t in ts)
                   + r")\.?[ ](?P<first>[^\W\d_](?:[\w-]|'(?!s\b)(?=\w))+)(?:[ ](?P<last>[^\W\d_](?:[\w-]|'(?!s\b)(?=\w))+))?")
+# With fewer letters and digits a secret is masked already, and an address is none.
+LEAST_CHARACTERS = {"secret": 4, "email": 2}
 # Every entity holds a digit, an @ or one of these words.
 MARK = re.compile(r"[\d@]")
 MARK_WORDS = ["token", "key", "secret", "password", "passwd", "AKIA", "ghp_", "sk-", *(t for ts in TITLES.values() for t in ts)]
@@ -87,6 +89,8 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
         digits = re.sub(r"\D", "", value)
         if kind == "phone" and (len(digits) < 9 or len(digits) > 15 or value.isdigit() or re.match(r"(?:19|20)\d\d[-.]\d\d[-.]\d\d", value)):
             continue
+        if sum(c.isalnum() for c in value[:value.rfind(".") if kind == "email" else None]) < LEAST_CHARACTERS.get(kind, 0):
+            continue
         found.append((start, start + len(value), kind, {
             "email": value.lower(), "iban": value.replace(" ", ""), "card": digits, "phone": digits}.get(kind, value)))
     for m in NAME.finditer(text):
@@ -94,7 +98,8 @@ def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
         parts = [p for p in ("first", "last") if m[p] and m[p][0].isupper()]
         if parts[:1] == ["first"]:
             for p in parts:
-                found.append((m.start(p), m.end(p), gender if p == "first" and len(parts) == 2 else "surname", m[p]))
+                name = m[p].title() if len(m[p]) > 1 and m[p].isupper() else m[p]
+                found.append((m.start(p), m.end(p), gender if p == "first" and len(parts) == 2 else "surname", name))
     kept, end = [], 0
     for entity in sorted(found):
         if entity[0] >= end:
