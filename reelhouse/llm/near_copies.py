@@ -163,6 +163,23 @@ def bucket_links(members: DataFrame, threshold: float) -> DataFrame:
             .mapInArrow(run, StructType([StructField("a", kind), StructField("b", kind)])))
 
 
+FILTER_BITS = 2 ** 27
+
+
+def probably_in(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` are not in ``wanted``; none of the others is lost.
+
+    The keys of ``wanted`` set bits in a table of ``FILTER_BITS`` bits (16 MB), whatever their number.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
+    bits = wanted.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return rows.join(F.broadcast(bits), F.bitmap_bucket_number(slot) == F.col("_part")).where(
+        F.getbit(byte, (place % 8).cast("int")) == 1).drop("_part", "_bits")
+
+
 def near_copy_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 20, rows: int = 4,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` of every row with ``class_id``, the smallest id among its near copies, and ``class_size``.
@@ -197,7 +214,9 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 20,
     # Every pair of blocks of a large bucket meets in a task of its own.
     own = F.pmod(F.xxhash64("id"), F.col("b.blocks")).cast("int")
     # Texts are split into words after the join: they take less room than hashes of their words.
-    members = (with_bags(texts.join(spark.read.parquet(f"{folder}/buckets"), ["id", "key"]).select("id", "buckets", words))
+    # Only texts that may have a partner are moved.
+    partners = spark.read.parquet(f"{folder}/buckets")
+    members = (with_bags(probably_in(texts, partners, ["id", "key"]).join(partners, ["id", "key"]).select("id", "buckets", words))
                .select("id", "bag", F.explode("buckets").alias("b"))
                .select("id", "bag", "b.bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("b.blocks") - 1)).alias("other"))
                .select("id", "bag", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))

@@ -1,6 +1,7 @@
 """Operators over whole corpora and vectors against brute force, on rows made up for these tests."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -176,3 +177,32 @@ def test_names_are_replaced_wherever_the_text_repeats_them(spark):
     surname, given = row.text.split()[0], row.text.split()[3]
     assert row.text.startswith(f"{surname} came. Mr. {given} {surname}'s dog left. {surname} said, and {given.upper()} too: Smithson, ")
     assert row.n_replaced == 6 and "Smith@" not in row.text and surname != "Smith"
+
+
+def test_masked_secrets_and_signs_stay(spark):
+    # Made-up texts whose secrets are masked, or that only look like an address.
+    texts = ["password: ******", 'key = "--------"', "token: ****a1", "see _@_.com or -@-.org"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in surrogates.replace_entities(df, b"key").orderBy("doc_id").collect()] == texts
+
+
+def test_long_unbroken_texts_take_time_in_proportion():
+    start = time.perf_counter()
+    assert list(surrogates.entities("1 " + "a" * 1_000_000)) == []
+    assert [e[2] for e in surrogates.entities("1 " + "a" * 200_000 + "@mail.example.com")] == ["email"]
+    assert time.perf_counter() - start < 20
+
+
+def test_a_name_in_capitals_is_the_same_name(spark):
+    # Made-up names.
+    df = spark.createDataFrame([(1, "Mr. Smith left."), (2, "MR SMITH and Mr. SMITH left.")], "doc_id long, text string")
+    first, second = (r.text for r in surrogates.replace_entities(df, b"key").orderBy("doc_id").collect())
+    assert first.split()[1].upper() == second.split()[-2] != "SMITH"
+
+
+def test_the_filter_loses_no_wanted_row(spark):
+    rows = spark.range(20_000).selectExpr("id", "id * 7 as key")
+    wanted = rows.where("id % 50 = 0")
+    kept = {r.id for r in near_copies.probably_in(rows, wanted, ["id", "key"]).collect()}
+    assert {r.id for r in wanted.collect()} <= kept and len(kept) < 450
+    assert near_copies.probably_in(rows, wanted.where("false"), ["id", "key"]).count() == 0
