@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.scalars import log_weighted_score, split_with_default
 from reelhouse.operators.clean import clean_table
 from reelhouse.operators.dedup import keep_best_per_key
+from reelhouse.operators.join import splittable_join
 from reelhouse.operators.rank import top_n_per_group
 from reelhouse.schemas import DEFAULT_RUN_DATE, RAW_COLUMNS
 from reelhouse.session import new_run_dir
@@ -90,7 +91,7 @@ def silver_cast_crew(principals: DataFrame, names: DataFrame) -> DataFrame:
     is_director = F.coalesce(F.col("role") == "director", F.lit(False))
     best = keep_best_per_key(credits, ["movie_id", "person_id", DATE],
                              [is_director.desc(), F.col("role").asc_nulls_last()])
-    return best.join(people, ["person_id", DATE], "inner").select("movie_id", "person_id", "person_name", "role", DATE)
+    return splittable_join(best, people, ["person_id", DATE]).select("movie_id", "person_id", "person_name", "role", DATE)
 
 
 # ---------------------------------------------------------------- gold
@@ -200,6 +201,11 @@ class LenientFrames:
     def cast_crew(self) -> DataFrame:
         return self._get("cast_crew", lambda: silver_cast_crew(self.principals, self.names))
 
+    @property
+    def directors(self) -> DataFrame:
+        """The directors among cast and crew. One such credit decides a person's role, so the others are left out first."""
+        return self._get("directors", lambda: silver_cast_crew(self.principals.where(F.col("category") == "director"), self.names))
+
     @property
     def popularity(self) -> DataFrame:
         return self._get("popularity", lambda: popularity(self.movies, self.ratings))
@@ -268,19 +274,19 @@ def top_by_genre_frame(spark: SparkSession, root: str, run_date: _dt.date = DEFA
 def director_stats_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Mean popularity and movie count per director of ``run_date``."""
     f = LenientFrames(spark, root, run_date)
-    return director_stats(f.cast_crew, f.popularity)
+    return director_stats(f.directors, f.popularity)
 
 
 def top_directors_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Gold top 5 directors of ``run_date``, stored partitioned by date."""
     f = LenientFrames(spark, root, run_date)
-    return _store_and_read(spark, top_directors(f.cast_crew, f.popularity), "gold", "top_directors", run_date)
+    return _store_and_read(spark, top_directors(f.directors, f.popularity), "gold", "top_directors", run_date)
 
 
 def top_directors_min_votes_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Top 5 directors computed over the 5,000-vote popularity variant."""
     f = LenientFrames(spark, root, run_date)
-    return top_directors(f.cast_crew, popularity_min_votes(f.popularity))
+    return top_directors(f.directors, popularity_min_votes(f.popularity))
 
 
 def top_actors_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -310,4 +316,4 @@ def top_by_genre_csv_job(spark: SparkSession, root: str, run_date: _dt.date = DE
 def top_directors_csv_job(spark: SparkSession, root: str, run_date: _dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Export the top directors of ``run_date`` as one CSV file and read it back."""
     f = LenientFrames(spark, root, run_date)
-    return _export_job(spark, top_directors(f.cast_crew, f.popularity), "top_directors")
+    return _export_job(spark, top_directors(f.directors, f.popularity), "top_directors")

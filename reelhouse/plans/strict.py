@@ -25,6 +25,7 @@ from reelhouse.functions.scalars import (
 )
 from reelhouse.operators.clean import overlong_columns
 from reelhouse.operators.dedup import keep_best_per_key
+from reelhouse.operators.join import splittable_join
 from reelhouse.operators.merge import check_unique_keys, merge_upsert
 from reelhouse.operators.rank import top_k, top_n_per_group
 from reelhouse.schemas import DEFAULT_RUN_TS, MARKER, RAW_COLUMNS, STRICT_WIDTHS
@@ -127,7 +128,7 @@ def staged_cast_crew(principals: DataFrame, names: DataFrame) -> DataFrame:
     credits = principals.select(F.col("tconst").alias("movie_id"), F.col("nconst").alias("person_id"),
                                 F.col("category").alias("role"))
     people = names.select(F.col("nconst").alias("person_id"), F.col("primaryName").alias("person_name"))
-    return credits.join(people, "person_id", "left").select("movie_id", "person_id", "person_name", "role")
+    return splittable_join(credits, people, ["person_id"], "left").select("movie_id", "person_id", "person_name", "role")
 
 
 def silver_cast_crew(principals: DataFrame, names: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

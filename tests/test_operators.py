@@ -9,6 +9,7 @@ from reelhouse.functions.scalars import parse_double, parse_int, round_half_up_e
 from reelhouse.operators.clean import clean_table, conform_to_schema, overlong_columns
 from reelhouse.operators.merge import KeyCheckError, check_unique_keys, merge_upsert
 from reelhouse.operators.rank import top_n_per_group
+from reelhouse.plans import lenient, strict
 
 
 def test_parsers(spark):
@@ -119,3 +120,27 @@ def test_snapshot_date_without_rows_is_cleared(spark, tmp_path):
     write_snapshot(df, str(tmp_path / "t"), dates=[day])
     assert write_snapshot(df.where("false"), str(tmp_path / "t"), dates=[day]) == 0
     assert [r.a for r in read_snapshot(spark, str(tmp_path / "t"), schema=df.schema).collect()] == [2]
+
+
+def test_credits_of_a_very_busy_person_are_split(spark):
+    # Made-up credits, a third of them of one person.
+    credits = spark.range(90_000).selectExpr(
+        "concat('tt', id) as tconst", "if(id % 3 = 0, 'nm0', concat('nm', id)) as nconst", "'actor' as category",
+        "int(id) as ordering", "repeat('x', 50) as job", "'' as characters", "date'2027-01-09' as ingestion_date")
+    people = spark.range(90_000).selectExpr(
+        "concat('nm', id) as nconst", "'Name' as primaryName", "'' as birthYear", "'' as deathYear", "'' as primaryProfession",
+        "'' as knownForTitles", "date'2027-01-09' as ingestion_date")
+    # Small limits, and as many tasks before the join as a large table has: a partition is split between them.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        for crew in (lenient.silver_cast_crew(credits, lenient.silver_names(people)), strict.silver_cast_crew(credits, people)):
+            assert len(crew.collect()) == 90_000
+            assert "skew=true" in crew._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
