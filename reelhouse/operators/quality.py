@@ -22,13 +22,22 @@ def _any_null(cols: Sequence[str]) -> Column:
     return cond
 
 
+def row_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys`` and ``n``, the number of copies, of every different row.
+
+    Rows are told apart by a 128-bit fingerprint, so that only keys and fingerprints are shuffled. Hashes pass over NULLs;
+    the list of NULL columns is therefore part of the fingerprint.
+    """
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    halves = [F.xxhash64(F.lit(seed), nulls, *df.columns).alias(f"_half{seed}") for seed in (1, 2)]
+    return df.select(*keys, *halves).groupBy(*keys, "_half1", "_half2").agg(F.count(F.lit(1)).alias("n"))
+
+
 def key_check(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
     """One row: rows, distinct keys (NULL parts count as a value), rows with a
     NULL key part, keys held by two or more rows, exact repeated rows and
     whether the key is a valid primary key."""
-    cols = df.columns
-    rows_per_version = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    per_key = (rows_per_version.groupBy(*keys)
+    per_key = (row_versions(df, keys).groupBy(*keys)
                .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions"))
                .withColumn("null_key", _any_null(keys)))
     return per_key.agg(
@@ -49,8 +58,7 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], table_name: str) -> DataF
     The first key part becomes ``key1`` and the second (if any) ``key2``; NULL
     key parts group together.
     """
-    per_version = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_version.groupBy(*keys).agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
+    per_key = row_versions(df, keys).groupBy(*keys).agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
     key2 = F.col(keys[1]).cast("string") if len(keys) > 1 else F.lit(None).cast("string")
     return per_key.where(F.col("copies") > 1).select(
         F.lit(table_name).alias("table_name"), F.col(keys[0]).cast("string").alias("key1"), key2.alias("key2"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,36 +91,55 @@ def staged_movies(titles: DataFrame) -> DataFrame:
         "tconst", "primaryTitle", "startYear", "runtimeMinutes", "genres")
 
 
-def silver_movies(titles: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS, min_year: int = MIN_YEAR,
-                  min_runtime: int = 1) -> DataFrame:
-    """Most complete raw row per movie id, then validated year, runtime and title
-    (year >= ``min_year``, runtime >= ``min_runtime``, title 1 to 1000 long)."""
+def broken_rules(rules: dict[str, Column]) -> Column:
+    """Names of the rules that a row breaks, in their order; a rule that gives NULL is broken."""
+    named = F.array(*[F.when(~F.coalesce(rule, F.lit(False)), F.lit(name)) for name, rule in rules.items()])
+    return F.filter(named, lambda name: name.isNotNull())
+
+
+def judged_movies(titles: DataFrame, min_year: int = MIN_YEAR, min_runtime: int = 1) -> DataFrame:
+    """Most complete raw row per movie id, typed, with the rules it breaks: year >= ``min_year``,
+    runtime >= ``min_runtime``, title 1 to 1000 long."""
     staged = staged_movies(titles)
     title_present = (F.col("primaryTitle").isNotNull() & (F.col("primaryTitle") != "")).cast("int")
     score = title_present + _present("startYear") + _present("runtimeMinutes") + _present("genres")
     best = keep_best_per_key(staged, ["tconst"], [
         score.desc(), F.col("primaryTitle").asc_nulls_last(), F.col("startYear").asc_nulls_last(),
         F.col("runtimeMinutes").asc_nulls_last(), F.col("genres").asc_nulls_last()])
-    typed = best.select("tconst", "primaryTitle", "genres",
+    typed = best.select(F.col("tconst").alias("movie_id"), F.col("primaryTitle").alias("title"),
                         parse_int("startYear", strip_spaces=True).alias("year"),
-                        parse_int("runtimeMinutes", strip_spaces=True).alias("runtime_minutes"))
-    valid = typed.where((F.col("year") >= min_year) & (F.col("runtime_minutes") >= min_runtime)
-                        & text_length("primaryTitle").between(1, MAX_TITLE_LENGTH))
-    return valid.select(F.col("tconst").alias("movie_id"), F.col("primaryTitle").alias("title"), "year",
-                        "runtime_minutes", F.nullif(F.col("genres"), F.lit(MARKER)).alias("genres"),
-                        _ts(run_ts).alias("DW_CreateDate"))
+                        parse_int("runtimeMinutes", strip_spaces=True).alias("runtime_minutes"),
+                        F.nullif(F.col("genres"), F.lit(MARKER)).alias("genres"))
+    return typed.withColumn("broken", broken_rules({
+        "year": F.col("year") >= min_year, "runtime": F.col("runtime_minutes") >= min_runtime,
+        "title": text_length("title").between(1, MAX_TITLE_LENGTH)}))
 
 
-def silver_ratings(ratings: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Most complete raw row per title id, then rating 0 to 10 and votes >= 0."""
+def silver_movies(titles: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS, min_year: int = MIN_YEAR,
+                  min_runtime: int = 1) -> DataFrame:
+    """Most complete raw row per movie id, if it breaks no rule."""
+    judged = judged_movies(titles, min_year, min_runtime)
+    return judged.where(F.size("broken") == 0).drop("broken").withColumn("DW_CreateDate", _ts(run_ts))
+
+
+RATING_RULES = ("rating", "votes")
+
+
+def judged_ratings(ratings: DataFrame) -> DataFrame:
+    """Most complete raw row per title id, typed, with the rules it breaks: rating 0 to 10, votes >= 0."""
     score = _present("averageRating") + _present("numVotes")
     best = keep_best_per_key(ratings.select("tconst", "averageRating", "numVotes"), ["tconst"], [
         score.desc(), F.col("averageRating").asc_nulls_last(), F.col("numVotes").asc_nulls_last()])
     typed = best.select(F.col("tconst").alias("movie_id"),
                         parse_double("averageRating", strip_spaces=True).alias("average_rating"),
                         parse_int("numVotes", strip_spaces=True).alias("num_votes"))
-    valid = typed.where(F.col("average_rating").between(0, 10) & (F.col("num_votes") >= 0))
-    return valid.withColumn("DW_CreateDate", _ts(run_ts))
+    return typed.withColumn("broken", broken_rules(dict(zip(RATING_RULES, (
+        F.col("average_rating").between(0, 10), F.col("num_votes") >= 0)))))
+
+
+def silver_ratings(ratings: DataFrame, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Most complete raw row per title id, if it breaks no rule."""
+    return judged_ratings(ratings).where(F.size("broken") == 0).drop("broken").withColumn("DW_CreateDate", _ts(run_ts))
 
 
 def staged_cast_crew(principals: DataFrame, names: DataFrame) -> DataFrame:
