@@ -1,9 +1,12 @@
 """Quality rules on words and on lines that many documents of a host share.
 
 Lines are normalised (case, outer blanks, digits) and hashed. A line that more
-than a set number of different documents of one host hold is boilerplate: it is
-removed, and documents with too little left are rejected. Exact copies of a
-document count as one: each document is known by the hash of its whole text.
+than a set number of different documents of one host hold, and more than a set share
+of them, is boilerplate: it is removed, and documents with too little left are
+rejected. Exact copies of a document count as one: each document is known by the hash
+of its whole text. A document that would be rejected keeps the lines that it is the first
+to hold, so that of many near copies one remains. Short lines are left alone, as ordinary
+text shares them too.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+SHORTEST_LINE = 10
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -66,21 +70,26 @@ def base_measures(text: Column) -> dict[str, Column]:
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a normalised line; null for a line without a word."""
+    """Hash of a normalised line; null for one of fewer than ten characters."""
     plain = F.regexp_replace(F.lower(F.btrim(line, F.lit(BLANKS))), "[0-9]+", "0")
-    return F.when(plain != "", F.xxhash64(plain))
+    return F.when(F.length(plain) >= SHORTEST_LINE, F.xxhash64(plain))
 
 
-def shared_lines(docs: DataFrame, max_documents: int, text: str = "text", host: str = "source") -> DataFrame:
-    """Lines (``host``, ``line``) that over ``max_documents`` documents of a host with different texts hold."""
+def shared_lines(docs: DataFrame, max_documents: int, max_share: float, doc_id: str = "doc_id", text: str = "text",
+                 host: str = "source") -> DataFrame:
+    """Lines (``host``, ``line``) that over ``max_documents`` documents of a host with different texts hold, and over
+    ``max_share`` of all its rows, with the smallest id among them as ``first``."""
+    owner = F.coalesce(host, F.lit(""))
     keys = F.array_distinct(F.filter(F.transform(F.split(text, "\n"), line_key), lambda k: k.isNotNull()))
-    rows = docs.select(F.coalesce(host, F.lit("")).alias("host"), F.xxhash64(text).alias("document"), F.explode(keys).alias("line"))
+    rows = docs.select(owner.alias("host"), F.xxhash64(text).alias("document"), F.col(doc_id).alias("id"), F.explode(keys).alias("line"))
     # Copies are merged first, so that one frequent line is spread over many tasks.
-    return (rows.distinct().groupBy("host", "line").agg(F.count("*").alias("different"))
-            .where(F.col("different") > max_documents).select("host", "line"))
+    lines = (rows.groupBy("host", "document", "line").agg(F.min("id").alias("id")).groupBy("host", "line")
+             .agg(F.count("*").alias("different"), F.min("id").alias("first")).where(F.col("different") > max_documents))
+    sizes = docs.groupBy(owner.alias("host")).agg(F.count("*").alias("rows"))
+    return lines.join(sizes, "host").where(F.col("different") > max_share * F.col("rows")).select("host", "line", "first")
 
 
-def judge(docs: DataFrame, max_documents: int = 100, min_words: int = 10, min_share: float = 0.2,
+def judge(docs: DataFrame, max_documents: int = 100, max_share: float = 0.001, min_words: int = 10, min_share: float = 0.2,
           doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """``docs`` with its measures, the verdict and the text without boilerplate lines.
 
@@ -99,22 +108,27 @@ def judge(docs: DataFrame, max_documents: int = 100, min_words: int = 10, min_sh
     line_words = F.transform(F.split(text, "\n"), lambda l: F.struct(line_key(l).alias("line"), F.size(words_of(l)).alias("n")))
     rows = docs.select(F.col(doc_id).alias("_id"), F.coalesce(host, F.lit("")).alias("host"), F.explode(F.array_distinct(
         F.transform(F.split(text, "\n"), line_key))).alias("line"))
-    removed = (rows.join(shared_lines(docs, max_documents, text=text, host=host), ["host", "line"], "left_semi")
-               .groupBy("_id").agg(F.collect_set("line").alias("_removed")))
+    removed = (rows.join(shared_lines(docs, max_documents, max_share, doc_id, text, host), ["host", "line"]).groupBy("_id").agg(
+        F.collect_set("line").alias("_removed"), F.collect_set(F.when(F.col("_id") == F.col("first"), F.col("line"))).alias("_first")))
     joined = measured.withColumn("_lines", line_words).join(
         removed, F.col(doc_id).eqNullSafe(F.col("_id")), "left")
+    n = F.col("n_words")
+
+    def words_without(gone: Column) -> Column:
+        left = F.filter("_lines", lambda l: ~F.coalesce(F.array_contains(gone, l["line"]), F.lit(False)))
+        return F.coalesce(F.aggregate(left, F.lit(0), lambda total, l: total + l["n"]), F.lit(0)).cast("long")
+
+    enough = lambda left: (left >= min_words) & (left >= min_share * n)
+    joined = joined.withColumn("_removed", F.when((F.size("_first") > 0) & ~enough(words_without(F.col("_removed"))),
+                                                  F.array_except("_removed", "_first")).otherwise(F.col("_removed")))
     gone = F.coalesce("_removed", F.array().cast("array<bigint>"))
-    left = F.aggregate(F.filter("_lines", lambda l: ~F.coalesce(F.array_contains(gone, l["line"]), F.lit(False))),
-                       F.lit(0), lambda total, l: total + l["n"])
     clean = F.array_join(F.filter(F.split(text, "\n"), lambda l: ~F.coalesce(
         F.array_contains(gone, line_key(l)), F.lit(False))), "\n")
-    n = F.col("n_words")
     return (joined.withColumn("base_failed", (n < 10) | (100 * F.col("n_repeat_words") > 20 * n))
-            .withColumn("words_left", F.coalesce(left, F.lit(0)).cast("long"))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("words_left") >= min_words)
-                        & (F.col("words_left") >= min_share * n))
+            .withColumn("words_left", words_without(gone))
+            .withColumn("kept", ~F.col("base_failed") & enough(F.col("words_left")))
             .withColumn("clean_text", F.when(F.col("_removed").isNull(), F.col(text)).otherwise(clean))
-            .drop("_id", "_removed", "_lines"))
+            .drop("_id", "_removed", "_first", "_lines"))
 
 
 def document_quality_job(spark: SparkSession, root: str) -> DataFrame:
