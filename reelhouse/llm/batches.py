@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,3 +42,9 @@ def with_columns(df: DataFrame, fields: list[StructField],
                 [part.column(c) for c in kept] + compute(part), names=kept + [f.name for f in fields])
 
     return df.mapInArrow(run, schema)
+
+
+def unused_names(df: DataFrame, number: int) -> list[str]:
+    """``number`` names for passing columns that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    return list(islice((n for n in map("passing{}".format, count()) if n not in taken), number))

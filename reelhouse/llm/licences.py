@@ -1,9 +1,11 @@
-"""Licence notices found through the rarest words of their templates.
+"""Licence notices found through an index of the rarest words of their templates.
 
 Counts over the whole corpus give each template word its inverse document
-frequency. In a text, the places of a template's rarest word fix where the
-template would start; the other words are then compared at their relative
-positions. A match counts only if the template's key phrase stands in the text.
+frequency. The index lists, for each rare word, the templates that hold it and its
+place there. A text's rare words are looked up; each posting says where its template
+would start, and starts on which enough postings agree are compared word by word.
+The index holds so many words of a template that no match of the wanted score is missed.
+A match counts only if the template's key phrase stands in the text.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.batches import unused_names
 from reelhouse.llm.line_rules import let
 
 # Phrases that name a licence, with its label.
@@ -101,16 +104,55 @@ def word_weights(docs: DataFrame, text: str = "text") -> dict[str, float]:
     return {w: math.log((counts.get("", 0) + 1) / (counts.get(w, 0) + 1)) + 0.01 for w in vocabulary}
 
 
-def template_score(words: Column, notice: str, weights: dict[str, float]) -> Column:
-    """Greatest share, by weight, of a notice's words at their places for any start."""
-    parts = notice.split()
-    total = sum(weights[p] for p in parts)
-    rare = max(range(len(parts)), key=lambda k: weights[parts[k]])
-    notice_words, shares = F.lit(parts), F.lit([weights[p] / total for p in parts])
-    share = lambda i, k: F.when(F.get(words, i + k - rare) == F.get(notice_words, k), F.get(shares, k)).otherwise(0.0)
-    aligned = lambda i: F.aggregate(F.lit(list(range(len(parts)))), F.lit(0.0), lambda sum_, k: sum_ + share(i, k))
-    places = F.filter(F.transform(words, lambda w, i: F.when(w == parts[rare], i)), lambda i: i.isNotNull())
-    return F.coalesce(F.array_max(F.transform(places, aligned)), F.lit(0.0))
+def rare_postings(weights: dict[str, float], min_score: float) -> dict[str, list[tuple[int, int, int]]]:
+    """For each indexed word its postings: template number, place in it, and how many postings must agree on a start.
+
+    A match of ``min_score`` lacks at most the other share of a template's weight. The rarest words
+    are indexed until, whatever a match lacks, two of them stand at their places (all words, if that takes all).
+    """
+    postings: dict[str, list[tuple[int, int, int]]] = {}
+    for number, (_, notice, _) in enumerate(TEMPLATES):
+        parts = notice.split()
+        lacking = (1 - min_score) * sum(weights[p] for p in parts) + 1e-9
+        places = sorted(range(len(parts)), key=lambda k: (-weights[parts[k]], k))
+        taken, weight = 0, 0.0
+        while taken < len(places) and weight - weights[parts[places[0]]] <= lacking:
+            weight += weights[parts[places[taken]]]
+            taken += 1
+        agreeing = 2 if weight - weights[parts[places[0]]] > lacking else 1
+        for k in places[:taken]:
+            postings.setdefault(parts[k], []).append((number, k, agreeing))
+    return postings
+
+
+def possible_starts(words: Column, postings: dict[str, list[tuple[int, int, int]]]) -> Column:
+    """Templates with the places in a list of words where enough of their rare words agree that they start."""
+    entry = lambda t, k, n: F.struct(F.lit(t).alias("template"), F.lit(k).alias("place"), F.lit(n).alias("agreeing"))
+    index = F.map_from_arrays(F.lit(list(postings)), F.array(*(F.array(*(entry(*e) for e in found)) for found in postings.values())))
+
+    def places_of(rare: Column) -> Column:
+        at = F.transform(words, lambda w, i: F.when(F.array_contains(rare, w), F.struct(w.alias("word"), i.alias("i"))))
+        return F.when(F.size(rare) > 0, F.filter(at, lambda p: p.isNotNull()))
+
+    def agreed(hits: Column) -> Column:
+        same = lambda x, y: F.coalesce((x["template"] == y["template"]) & (x["start"] == y["start"]), F.lit(False))
+        enough = F.filter(hits, lambda x, j: same(x, F.get(hits, j + x["agreeing"] - 1)))
+        return F.array_distinct(F.transform(enough, lambda x: F.struct(x["template"].alias("template"), x["start"].alias("start"))))
+
+    look_up = lambda p: F.transform(F.element_at(index, p["word"]), lambda e: F.struct(
+        e["template"].alias("template"), (p["i"] - e["place"]).alias("start"), e["place"].alias("place"), e["agreeing"].alias("agreeing")))
+    places = let(F.array_intersect(words, F.lit(list(postings))), places_of)
+    return let(F.sort_array(F.flatten(F.transform(places, look_up))), agreed)
+
+
+def match_score(words: Column, template: Column, start: Column, weights: dict[str, float]) -> Column:
+    """Share, by weight, of a template's words that stand at their places if it begins at ``start``."""
+    notices = [notice.split() for _, notice, _ in TEMPLATES]
+    totals = [sum(weights[p] for p in parts) for parts in notices]
+    expected = F.array(*(F.array(*(F.struct(F.lit(p).alias("word"), F.lit(weights[p] / total).alias("share")) for p in parts))
+                         for parts, total in zip(notices, totals)))
+    stands = F.transform(F.get(expected, template), lambda e, k: F.when(F.get(words, start + k) == e["word"], e["share"]).otherwise(0.0))
+    return F.aggregate(stands, F.lit(0.0), lambda total, share: total + share)
 
 
 def scan(docs: DataFrame, min_score: float = 0.6, text: str = "text") -> DataFrame:
@@ -119,41 +161,32 @@ def scan(docs: DataFrame, min_score: float = 0.6, text: str = "text") -> DataFra
     Adds ``n_words``; ``n_base``, the places of ``BASE_PHRASES``, with the first and
     last of them (null if none) and their ``base_labels``; ``labels``, which also
     has the templates that match to ``min_score`` or more; and ``score``, that of
-    the best template. Labels are sorted and joined by commas, empty if there are
+    the best such template, 0 without one. Labels are sorted and joined by commas, empty if there are
     none. A null text has no words. Existing columns of these names are replaced.
     """
     weights = word_weights(docs, text)
-    found = docs.withColumn("_line", word_line(F.col(text)))
-    line = F.col("_line")
-    marked = reduce(lambda a, b: a | b, (has(line, p) for p in [*BASE_PHRASES, *(k for _, _, k in TEMPLATES)]))
-    # Most texts hold no phrase at all and are never split into words.
-    found = found.withColumn("_words", F.when(marked, F.split(F.btrim(line), " +")))
-    words = F.col("_words")
-
-    def starts_of(phrase: str) -> Column:
-        return F.when(has(line, phrase), let(words, lambda w: phrase_starts(w, phrase))).otherwise(
-            F.array().cast("array<int>"))
-
-    def score_of(label: str, notice: str, key: str) -> Column:
-        score = F.when(has(line, key), let(words, lambda w: template_score(w, notice, weights))).otherwise(0.0)
-        return F.struct(F.lit(label).alias("label"), score.alias("score"))
-
-    starts = F.flatten(F.array(*(starts_of(p) for p in BASE_PHRASES)))
-    scores = F.array(*(score_of(*t) for t in TEMPLATES))
+    line_name, words_name, starts_name, close_name = names = unused_names(docs, 4)
+    line, words, starts, close = map(F.col, names)
+    labels, keys = F.lit([t[0] for t in TEMPLATES]), F.lit([f" {t[2]} " for t in TEMPLATES])
+    base_starts = F.flatten(F.array(*(F.when(has(line, p), let(words, lambda w: phrase_starts(w, p))).otherwise(
+        F.array().cast("array<int>")) for p in BASE_PHRASES)))
+    with_key = lambda found: F.filter(found, lambda m: F.contains(line, F.get(keys, m["template"])))
+    matches = F.transform(with_key(possible_starts(words, rare_postings(weights, min_score))), lambda m: F.struct(
+        F.get(labels, m["template"]).alias("label"), match_score(words, m["template"], m["start"], weights).alias("score")))
     base = F.array_compact(F.array(*(F.when(has(line, p), F.lit(label)) for p, label in BASE_PHRASES.items())))
-    found = found.withColumns({"_starts": starts, "_scores": scores, "_base": base})
-    close = F.transform(F.filter("_scores", lambda s: s["score"] >= min_score), lambda s: s["label"])
-    blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    outer = F.when(F.startswith(line, F.lit("  ")), 1).otherwise(0) + F.when(F.endswith(line, F.lit("  ")), 1).otherwise(0)
+    found = (docs.withColumn(line_name, word_line(F.col(text)))
+             .withColumn(words_name, F.split(F.btrim(line), " "))
+             .withColumns({starts_name: base_starts, close_name: F.coalesce(
+                 F.filter(matches, lambda m: m["score"] >= min_score), F.array().cast("array<struct<label:string,score:double>>"))}))
     return found.withColumns({
-        "n_words": F.when(F.btrim(line) == "", 0).otherwise(blanks - outer - 1).cast("long"),
-        "n_base": F.size("_starts").cast("long"),
-        "first_word": F.array_min("_starts").cast("long"),
-        "last_word": F.array_max("_starts").cast("long"),
-        "base_labels": F.array_join(F.sort_array("_base"), ","),
-        "labels": F.array_join(F.sort_array(F.array_union("_base", close)), ","),
-        "score": F.least(F.lit(1.0), F.array_max(F.transform("_scores", lambda s: s["score"]))),
-    }).drop("_line", "_words", "_starts", "_scores", "_base")
+        "n_words": F.when(F.btrim(line) == "", 0).otherwise(F.size(words)).cast("long"),
+        "n_base": F.size(starts).cast("long"),
+        "first_word": F.array_min(starts).cast("long"),
+        "last_word": F.array_max(starts).cast("long"),
+        "base_labels": F.array_join(F.sort_array(base), ","),
+        "labels": F.array_join(F.sort_array(F.array_union(base, F.transform(close, lambda m: m["label"]))), ","),
+        "score": F.least(F.lit(1.0), F.coalesce(F.array_max(F.transform(close, lambda m: m["score"])), F.lit(0.0))),
+    }).drop(*names)
 
 
 def document_licences_job(spark: SparkSession, root: str) -> DataFrame:

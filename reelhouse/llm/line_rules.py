@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.batches import unused_names
+
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -102,33 +104,34 @@ def judge(docs: DataFrame, max_documents: int = 100, max_share: float = 0.001, m
     rejected; its ``clean_text`` is null. A null host is a host of its own. Rows
     that share an id also share the lines removed from them.
     """
+    counted_name, own_id, removed_name, first_name, lines_name = names = unused_names(docs, 5)
     counted = let(words_of(F.col(text)), lambda w: F.struct(F.size(w).alias("n"), repeated_words(w).alias("repeated")))
-    measured = docs.withColumns({**base_measures(F.col(text)), "_counted": counted}).withColumns({
-        "n_words": F.col("_counted.n").cast("long"), "n_repeat_words": F.col("_counted.repeated").cast("long")}).drop("_counted")
+    measured = docs.withColumns({**base_measures(F.col(text)), counted_name: counted}).withColumns({
+        "n_words": F.col(f"{counted_name}.n").cast("long"), "n_repeat_words": F.col(f"{counted_name}.repeated").cast("long")}).drop(counted_name)
     line_words = F.transform(F.split(text, "\n"), lambda l: F.struct(line_key(l).alias("line"), F.size(words_of(l)).alias("n")))
-    rows = docs.select(F.col(doc_id).alias("_id"), F.coalesce(host, F.lit("")).alias("host"), F.explode(F.array_distinct(
+    rows = docs.select(F.col(doc_id).alias(own_id), F.coalesce(host, F.lit("")).alias("host"), F.explode(F.array_distinct(
         F.transform(F.split(text, "\n"), line_key))).alias("line"))
-    removed = (rows.join(shared_lines(docs, max_documents, max_share, doc_id, text, host), ["host", "line"]).groupBy("_id").agg(
-        F.collect_set("line").alias("_removed"), F.collect_set(F.when(F.col("_id") == F.col("first"), F.col("line"))).alias("_first")))
-    joined = measured.withColumn("_lines", line_words).join(
-        removed, F.col(doc_id).eqNullSafe(F.col("_id")), "left")
+    removed = (rows.join(shared_lines(docs, max_documents, max_share, doc_id, text, host), ["host", "line"]).groupBy(own_id).agg(
+        F.collect_set("line").alias(removed_name), F.collect_set(F.when(F.col(own_id) == F.col("first"), F.col("line"))).alias(first_name)))
+    joined = measured.withColumn(lines_name, line_words).join(
+        removed, F.col(doc_id).eqNullSafe(F.col(own_id)), "left")
     n = F.col("n_words")
 
     def words_without(gone: Column) -> Column:
-        left = F.filter("_lines", lambda l: ~F.coalesce(F.array_contains(gone, l["line"]), F.lit(False)))
+        left = F.filter(lines_name, lambda l: ~F.coalesce(F.array_contains(gone, l["line"]), F.lit(False)))
         return F.coalesce(F.aggregate(left, F.lit(0), lambda total, l: total + l["n"]), F.lit(0)).cast("long")
 
     enough = lambda left: (left >= min_words) & (left >= min_share * n)
-    joined = joined.withColumn("_removed", F.when((F.size("_first") > 0) & ~enough(words_without(F.col("_removed"))),
-                                                  F.array_except("_removed", "_first")).otherwise(F.col("_removed")))
-    gone = F.coalesce("_removed", F.array().cast("array<bigint>"))
+    joined = joined.withColumn(removed_name, F.when((F.size(first_name) > 0) & ~enough(words_without(F.col(removed_name))),
+                                                  F.array_except(removed_name, first_name)).otherwise(F.col(removed_name)))
+    gone = F.coalesce(removed_name, F.array().cast("array<bigint>"))
     clean = F.array_join(F.filter(F.split(text, "\n"), lambda l: ~F.coalesce(
         F.array_contains(gone, line_key(l)), F.lit(False))), "\n")
     return (joined.withColumn("base_failed", (n < 10) | (100 * F.col("n_repeat_words") > 20 * n))
             .withColumn("words_left", words_without(gone))
             .withColumn("kept", ~F.col("base_failed") & enough(F.col("words_left")))
-            .withColumn("clean_text", F.when(F.col("_removed").isNull(), F.col(text)).otherwise(clean))
-            .drop("_id", "_removed", "_first", "_lines"))
+            .withColumn("clean_text", F.when(F.col(removed_name).isNull(), F.col(text)).otherwise(clean))
+            .drop(*names))
 
 
 def document_quality_job(spark: SparkSession, root: str) -> DataFrame:

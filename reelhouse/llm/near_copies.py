@@ -188,8 +188,12 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 20,
     between their bags of five-word shingles; classes are what links connect. With
     20 bands of 4 registers, a pair at 0.8 is missed once in 38,000. A text without words (null, blank) is a
     class of its own; one of fewer than five words only equals the same words.
-    Repeated rows are copies of each other. Ids must not be null; other columns are ignored.
+    Repeated rows are copies of each other. A row with a null id is a class of its own, with a null
+    ``class_id``. Other columns are ignored.
     """
+    nameless = docs.where(F.col(doc_id).isNull()).select(
+        F.col(doc_id).alias("doc_id"), F.col(doc_id).alias("class_id"), F.lit(1).cast("long").alias("class_size"))
+    docs = docs.where(F.col(doc_id).isNotNull())
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-copies")
     texts = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     words = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words")
@@ -227,7 +231,7 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 20,
     joined = signed.select("id", "k1", "k2").join(
         merged, (F.col("k1") == F.col("x1")) & F.col("k2").eqNullSafe(F.col("x2"))).select(F.col("id").alias("doc_id"), "class_id")
     sizes = joined.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return joined.join(sizes, "class_id").select("doc_id", "class_id", "class_size")
+    return joined.join(sizes, "class_id").select("doc_id", "class_id", "class_size").unionByName(nameless)
 
 
 def with_bags(docs: DataFrame) -> DataFrame:

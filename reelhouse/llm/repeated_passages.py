@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
-from reelhouse.llm.batches import slices, with_columns
+from reelhouse.llm.batches import slices, unused_names, with_columns
 from reelhouse.llm.suffix_array import FIRST_BYTE, FIRST_MARK, SEPARATOR, permuted_prefixes, suffix_array
 from reelhouse.session import new_run_dir
 
@@ -253,17 +253,18 @@ def without_repeats(docs: DataFrame, length: int = 200, anchor: int = 128, text:
     replaced. Texts count as UTF-8, null as empty. All occurrences go,
     the first included, overlapping ones too; matches end with the text. Equal rows are copies of each other.
     """
+    row_name, spans_name = unused_names(docs, 2)
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "repeated-passages")
-    keyed = docs.withColumn("_row", F.xxhash64(*(c for c, kind in docs.dtypes if "map<" not in kind)))
+    keyed = docs.withColumn(row_name, F.xxhash64(*(c for c, kind in docs.dtypes if "map<" not in kind)))
     data = F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data")
-    (find_anchors(keyed.select(F.col("_row").alias("row"), data), length, anchor)
+    (find_anchors(keyed.select(F.col(row_name).alias("row"), data), length, anchor)
      .groupBy("row").agg(F.collect_set(F.struct("place", "key", "whole", "sorts", "hot")).alias("marks"))
      .write.parquet(f"{folder}/anchors"))
     marks = spark.read.parquet(f"{folder}/anchors")
 
     def marked(wanted) -> DataFrame:
         differ = marks.select("row", F.filter("marks", wanted).alias("marks")).where("size(marks) > 0")
-        return keyed.select(F.col("_row").alias("row"), data).join(differ, "row")
+        return keyed.select(F.col(row_name).alias("row"), data).join(differ, "row")
 
     frequent = lambda m: m["sorts"] & m["hot"]
     spans = repeated_spans(surroundings(marked(lambda m: m["sorts"] & ~m["hot"]), length, anchor), length, anchor)
@@ -275,12 +276,12 @@ def without_repeats(docs: DataFrame, length: int = 200, anchor: int = 128, text:
         (m["place"] - side).cast("long").alias("start"), (m["place"] + length).cast("long").alias("stop")))
     none = F.array().cast("array<struct<start:bigint,stop:bigint>>")
     known = marks.select("row", equal.alias("equal")).join(spark.read.parquet(f"{folder}/spans"), "row", "full").select(
-        F.col("row").alias("_row"), F.concat(F.coalesce("equal", none), F.coalesce("spans", none)).alias("_spans"))
-    joined = keyed.join(known, "_row", "left").drop("_row")
+        F.col("row").alias(row_name), F.concat(F.coalesce("equal", none), F.coalesce("spans", none)).alias(spans_name))
+    joined = keyed.join(known, row_name, "left").drop(row_name)
 
     def make():
         def compute(part):
-            found = part.column("_spans")
+            found = part.column(spans_name)
             ends = np.cumsum(found.value_lengths().fill_null(0).to_numpy())
             flat = found.flatten()
             starts, stops = (flat.field(name).to_numpy(zero_copy_only=False) for name in ("start", "stop"))
@@ -299,7 +300,7 @@ def without_repeats(docs: DataFrame, length: int = 200, anchor: int = 128, text:
         return compute
 
     fields = [StructField(rest, BinaryType())] + [StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
-    return with_columns(joined, fields, make).drop("_spans")
+    return with_columns(joined, fields, make).drop(spans_name)
 
 
 def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:

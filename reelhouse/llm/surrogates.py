@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
-from reelhouse.llm.batches import slices, texts, with_columns
+from reelhouse.llm.batches import slices, texts, unused_names, with_columns
 from reelhouse.session import new_run_dir
 
 # Titles that precede a name, by the gender they tell.
@@ -212,7 +212,7 @@ def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFra
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "surrogates")
     moved = entity_table(docs, key, folder, text).where("attempt > 0").select("kind", "value", "attempt")
-    changed = "_attempts"
+    changed, = unused_names(docs, 1)
     if moved.isEmpty():
         docs = docs.withColumn(changed, F.lit(None).cast("map<string,int>"))
     else:
@@ -240,19 +240,21 @@ def replace_entities(docs: DataFrame, key: bytes, text: str = "text") -> DataFra
 
 def with_attempts(docs: DataFrame, moved: DataFrame, folder: str, text: str, column: str) -> DataFrame:
     """``docs`` with a map of the entities in each text whose first surrogate was taken."""
+    text_key = unused_names(docs, 2)[1]
+
     def find(batches):
         for part in slices(batches):
             yield pa.RecordBatch.from_pylist(
-                [{"_text": t, "kind": k, "value": v} for t, whole in zip(part.column("_text").to_pylist(), texts(part, text))
+                [{text_key: t, "kind": k, "value": v} for t, whole in zip(part.column(text_key).to_pylist(), texts(part, text))
                  for k, v in {(k, v) for _, _, k, v in entities(whole)}],
-                pa.schema([("_text", pa.int64()), ("kind", pa.string()), ("value", pa.string())]))
+                pa.schema([(text_key, pa.int64()), ("kind", pa.string()), ("value", pa.string())]))
 
-    keyed = docs.withColumn("_text", F.xxhash64(text))
-    held = keyed.select("_text", text).mapInArrow(find, "_text long, kind string, value string")
-    (held.join(moved, ["kind", "value"]).distinct().groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct(
+    keyed = docs.withColumn(text_key, F.xxhash64(text))
+    held = keyed.select(text_key, text).mapInArrow(find, f"{text_key} long, kind string, value string")
+    (held.join(moved, ["kind", "value"]).distinct().groupBy(text_key).agg(F.map_from_entries(F.collect_list(F.struct(
         F.concat_ws(" ", "kind", "value"), "attempt"))).alias(column)).write.parquet(f"{folder}/attempts"))
     # The stored table's size is known, so Spark broadcasts it only while it is small.
-    return keyed.join(docs.sparkSession.read.parquet(f"{folder}/attempts"), "_text", "left").drop("_text")
+    return keyed.join(docs.sparkSession.read.parquet(f"{folder}/attempts"), text_key, "left").drop(text_key)
 
 
 def private_data_job(spark: SparkSession, root: str, key: bytes = b"documents") -> DataFrame:

@@ -102,6 +102,13 @@ def test_classes_are_what_similar_texts_connect(spark, rows, monkeypatch):
     assert near_copies.near_copy_classes(docs.where("false")).count() == 0
 
 
+def test_rows_without_an_id_are_classes_of_their_own(spark):
+    same = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, same), (2, same), (None, same), (None, None)], "doc_id long, text string")
+    found = near_copies.near_copy_classes(docs).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1, 2), (2, 1, 2), (None, None, 1), (None, None, 1)]
+
+
 def test_registers_agree_as_often_as_bags_overlap():
     r = np.random.default_rng(3)
     elements, a = near_copies.mix(np.arange(80, dtype=np.uint64)), r.integers(1, 9, 80)

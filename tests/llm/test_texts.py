@@ -9,9 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelhouse.llm import bpe, licences, line_rules, packing, token_store, tokens, url_rules
+from reelhouse.llm import bpe, licences, line_rules, packing, repeated_passages, token_store, tokens, url_rules
 
 random.seed(7)
 PIECES = ["the ", "license ", "it's", "  ", "\n", "\t", "\r\n", "é", "漢字", "🙂", "\u3000", "123", "...", "MIT License", "a" * 50, " |", "\x1c"]
@@ -95,6 +96,14 @@ def test_measures_match_a_plain_count(docs):
         assert tuple(row[n] for n in names) == plain_measures(row.text or ""), row.text
 
 
+def test_columns_of_any_name_stay(docs):
+    named = docs.withColumns({n: F.lit("mine") for n in ("_id", "_removed", "_spans", "_row", "passing0", "passing3")})
+    for operator in (line_rules.judge, licences.scan, repeated_passages.without_repeats):
+        rows = operator(named).collect()
+        assert len(rows) == len(TEXTS) + 12
+        assert {(r["_id"], r["_removed"], r["_spans"], r["_row"], r.passing0, r.passing3) for r in rows} == {("mine",) * 6}
+
+
 def test_shared_lines_go_but_copies_of_a_document_stay(spark):
     # Made-up prose: one footer under many texts, some texts of little else, and one text copied often.
     words = lambda seed, n: " ".join("".join(random.Random(seed * 999 + i).choices("abcdefgh", k=6)) for i in range(n))
@@ -156,6 +165,33 @@ def test_licences_are_known_by_their_own_texts(spark):
     assert {r.expected: r.labels for r in licences.scan(docs).collect()} == {n: n for n in texts}
 
 
+def test_index_finds_every_template_that_a_full_comparison_finds(spark):
+    # Made-up texts: notices with words changed, cut off or put between others.
+    rng = random.Random(3)
+    texts = []
+    for _, notice, key in licences.TEMPLATES * 4:
+        words = [rng.choice(["other", "license", "the", "software"]) if rng.random() < rng.choice([0, 0.1, 0.4]) else w for w in notice.split()]
+        words = words[rng.choice([0, 0, 1, 3]):len(words) - rng.choice([0, 0, 2])]
+        texts.append(" ".join(rng.choices(["a", "gnu", "work", "of"], k=rng.randint(0, 9)) + words + [rng.choice(["", key])]))
+    docs = spark.createDataFrame([(t, "mine") for t in texts], "text string, passing0 string")
+    weights = licences.word_weights(docs)
+    unsure = 0
+    for row in licences.scan(docs).collect():
+        words, close = row.text.split(), {}
+        for label, notice, key in licences.TEMPLATES:
+            parts = notice.split()
+            shares = [sum(weights[p] for k, p in enumerate(parts) if 0 <= at + k < len(words) and words[at + k] == p)
+                      / sum(weights[p] for p in parts) for at in range(-len(parts), len(words))]
+            if f" {key} " in f" {' '.join(words)} ":
+                close[label] = max(close.get(label, 0), *shares)
+        if any(abs(s - 0.6) < 1e-6 for s in close.values()):
+            unsure += 1
+            continue
+        assert set(row.labels.split(",")) - {""} == {n for n, s in close.items() if s > 0.6} | set(row.base_labels.split(",")) - {""}
+        assert row.score == pytest.approx(max((s for s in close.values() if s > 0.6), default=0)) and row.passing0 == "mine"
+    assert unsure < 5
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block")]
     cases = {"http://a.EXAMPLE.org/es/x?q": "example.org/es/", "http://example.org/en/12/3": "example.org/en/1",
