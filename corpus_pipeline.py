@@ -29,9 +29,10 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near copies the document with the smallest id."""
+    """Of each class of near copies the document with the smallest id; those without an id all stay."""
     classes = near_copies.near_copy_classes(docs)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").select(
+        docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
