@@ -92,7 +92,7 @@ def loadable_rows(lines: DataFrame, dataset: str) -> DataFrame:
     as rows of the matching raw table plus their line key."""
     cols = RAW_COLUMNS[DATASET_TABLES[dataset]]
     ok = first_deliveries(lines).where((F.col("dataset") == dataset) & (F.col("kind") == "ok"))
-    return ok.select(*LINE_KEY, *[F.col("fields")[i].alias(c) for i, c in enumerate(cols)], "landed_at")
+    return ok.select(*LINE_KEY, *[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(cols)], "landed_at")
 
 
 def reconcile_files(lines: DataFrame) -> DataFrame:

@@ -162,12 +162,13 @@ class Run:
         return rows
 
     def merge(self, table: str, source: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame],
-              initial: DataFrame | None = None, buckets: int = 16, null_keys: bool = False) -> DataFrame:
+              initial: DataFrame | None = None, buckets: int = 16, null_keys: bool = False, whole: bool = False) -> DataFrame:
         """Merge ``source``, which holds each key once, into a table and return the table.
 
         ``combine`` gets the stored rows of the buckets that hold one of the source's keys, and the source; its
         result takes their place. ``initial`` are the stored rows if no run has published the table yet.
         ``buckets`` holds for a new table: enough of them for one to be a small part of the table.
+        With ``whole``, ``combine`` gets all stored rows, as it must to delete some.
         """
         entry = self.tables.get(table)
         buckets = entry["buckets"] if entry else buckets
@@ -181,6 +182,8 @@ class Run:
         if any(r["n"] > 1 or r["null"] and not null_keys for r in found):
             check_unique_keys(source, keys, allow_null=null_keys)
         touched = [str(r["bucket"]) for r in found] if entry else []
+        if entry and whole:
+            touched = sorted({*touched, *entry["parts"]})
         if entry and not touched:
             return self.read(table)
         stored = self.house.rows({"tables": self.tables}, table, touched) if entry else initial
