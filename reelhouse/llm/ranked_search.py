@@ -25,6 +25,8 @@ from reelhouse.session import new_run_dir
 # Runs of ASCII letters and digits and of all characters beyond ASCII, in UTF-8.
 TERM = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 BLOCK_BYTES = 8_000_000
+# A block is one row of megabytes, and Spark reads the rows of a Parquet file by the thousand: a task holds a whole file of them.
+BLOCKS_PER_FILE = 4
 QUERIES_AT_ONCE = 1_000
 LISTS = pa.list_(pa.int64())
 POSTINGS = pa.schema([("doc_ids", LISTS), ("lengths", LISTS), ("terms", pa.list_(pa.binary())), ("counts", LISTS),
@@ -79,6 +81,11 @@ def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+def write_blocks(blocks: DataFrame, path: str) -> None:
+    """Store blocks, a few in each file, so that a task's memory does not grow with the number of its blocks."""
+    blocks.write.option("maxRecordsPerFile", BLOCKS_PER_FILE).parquet(path)
+
+
 def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Terms and the number of a block's documents that hold each."""
     for batch in batches:
@@ -184,8 +191,8 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id: str
     ranked each on its own, those without an id not at all. Null and empty texts have no terms. Other columns are ignored.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "ranked-search")
-    docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null").mapInArrow(
-        postings, SPARK_POSTINGS).write.parquet(f"{folder}/postings")
+    write_blocks(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null").mapInArrow(
+        postings, SPARK_POSTINGS), f"{folder}/postings")
     index = spark.read.parquet(f"{folder}/postings")
     total = index.agg(F.sum(F.size("doc_ids")).alias("docs"), F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)).alias("terms")).first()
 
@@ -212,7 +219,7 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int = 10, doc_id: str
             weights[bytes(row["term"])] = math.floor(1000 * math.log((2 * total["docs"] + 2) / (2 * row["df"] + 1)))
         paired = {query: term_pairs(own, weights) for query, own in sorted(terms.items())}
         pairs = sorted({p for own in paired.values() for p in own if len(p) == 2})
-        index.mapInArrow(impact_lists(weights, pairs, total["docs"] or 0, total["terms"] or 1), SPARK_IMPACTS).write.parquet(f"{folder}/impacts/{part}")
+        write_blocks(index.mapInArrow(impact_lists(weights, pairs, total["docs"] or 0, total["terms"] or 1), SPARK_IMPACTS), f"{folder}/impacts/{part}")
         spark.read.parquet(f"{folder}/impacts/{part}").mapInArrow(search(paired, k), "query long, doc_id long, score long").write.parquet(f"{folder}/found/part={part}")
     found = spark.read.schema("query long, doc_id long, score long").parquet(f"{folder}/found")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))

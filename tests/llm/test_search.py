@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,6 +146,16 @@ def test_ranking_matches_scoring_every_document(spark, monkeypatch):
     assert ranked_search.rank_documents(df, asked.where("false")).count() == 0
 
 
+def test_a_task_never_reads_many_blocks_at_once(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ranked_search, "new_run_dir", lambda *_: str(tmp_path / "search"))
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('word ', id) AS text").coalesce(1)
+    blocks = docs.select(F.array("doc_id").alias("doc_ids"))
+    ranked_search.write_blocks(blocks, str(tmp_path / "blocks"))
+    ranked_search.rank_documents(docs, spark.createDataFrame([(1, "word 7")], "item_id long, text string")).collect()
+    sizes = [pq.read_metadata(f).num_rows for f in tmp_path.rglob("*.parquet") if f.parent.name in ("blocks", "postings", "0")]
+    assert sum(sizes) == 42 and max(sizes) == ranked_search.BLOCKS_PER_FILE
+
+
 def test_bounds_rule_out_documents_but_never_a_best_one():
     r = np.random.default_rng(5)
     for _ in range(200):
