@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +59,12 @@ def bronze_snapshot(spark: SparkSession, dump_files: dict[str, str], bronze_root
     ``dump_files`` maps raw table names to dump files or folders. Returns rows
     written per bronze table; an empty file writes nothing and keeps old data.
     """
-    written = {}
-    for table, path in dump_files.items():
-        df = lenient.stamp_date(read_tsv(spark, path, table), run_date)
-        written[LENIENT_BRONZE_NAMES[table]] = write_snapshot(df, f"{bronze_root}/{LENIENT_BRONZE_NAMES[table]}")
-    return written
+    def load(table: str) -> int:
+        df = lenient.stamp_date(read_tsv(spark, dump_files[table], table), run_date)
+        return write_snapshot(df, f"{bronze_root}/{LENIENT_BRONZE_NAMES[table]}")
+
+    written = together(*[partial(load, table) for table in dump_files]) if dump_files else []
+    return dict(zip([LENIENT_BRONZE_NAMES[table] for table in dump_files], written))
 
 
 def bronze_schema(table: str) -> T.StructType:
@@ -133,6 +134,11 @@ def run_lenient(spark: SparkSession, warehouse: str, run_date: _dt.date = DEFAUL
     def store(df: DataFrame, path: str, dates: list | None = None) -> int:
         return write_snapshot(df, path, dates=dates) if write_mode == "replace" else write_append(df, path, [DATE])
 
+    def store_all(layer: str, tables: dict[str, DataFrame], dates: list | None = None) -> None:
+        """Stores tables that do not depend on each other side by side."""
+        written = together(*[partial(store, df, f"{warehouse}/{layer}/{name}", dates) for name, df in tables.items()])
+        rows.extend((layer, name, n) for name, n in zip(tables, written))
+
     def dates_of(df: DataFrame) -> list:
         """The dates this run processes: one, or the few that are stored."""
         return [run_date] if date_filter else [r[0] for r in df.select(DATE).distinct().collect()]
@@ -140,10 +146,8 @@ def run_lenient(spark: SparkSession, warehouse: str, run_date: _dt.date = DEFAUL
     if "bronze" in run:
         if not dump_files:
             raise MissingTableError("the bronze layer needs the raw dump files")
-        for table, path in dump_files.items():
-            name = LENIENT_BRONZE_NAMES[table]
-            df = lenient.stamp_date(read_tsv(spark, path, table), run_date)
-            rows.append(("bronze", name, store(df, f"{warehouse}/bronze/{name}")))
+        store_all("bronze", {LENIENT_BRONZE_NAMES[table]: lenient.stamp_date(read_tsv(spark, path, table), run_date)
+                             for table, path in dump_files.items()})
 
     if "silver" in run:
         b = {t: _read_layer(spark, f"{warehouse}/bronze/{n}", n, bronze_schema(t), read_date) for t, n in LENIENT_BRONZE_NAMES.items()}
@@ -152,8 +156,7 @@ def run_lenient(spark: SparkSession, warehouse: str, run_date: _dt.date = DEFAUL
         ratings = lenient.silver_ratings(b["title_ratings"])
         principals = lenient.silver_principals(b["title_principals"])
         names = lenient.silver_names(b["name_basics"])
-        for name, df in (("movies", movies), ("ratings", ratings), ("principals", principals), ("names", names)):
-            rows.append(("silver", name, store(df, f"{warehouse}/silver/{name}", dates)))
+        store_all("silver", {"movies": movies, "ratings": ratings, "principals": principals, "names": names}, dates)
         # cast and crew is built from the stored silver tables, not recomputed.
         p = read_snapshot(spark, f"{warehouse}/silver/principals", schema=principals.schema, run_date=read_date)
         n = read_snapshot(spark, f"{warehouse}/silver/names", schema=names.schema, run_date=read_date)
@@ -168,14 +171,14 @@ def run_lenient(spark: SparkSession, warehouse: str, run_date: _dt.date = DEFAUL
             pop = lenient.popularity(s["movies"], s["ratings"])
             rows.append(("gold", "popularity", store(pop, f"{warehouse}/gold/popularity", dates)))
             pop = read_snapshot(spark, f"{warehouse}/gold/popularity", schema=pop.schema, run_date=read_date)
-            outputs = {"top_by_genre": lenient.top_by_genre(pop),
-                       "top_directors": lenient.top_directors(s["cast_crew"], pop)}
-            for name, df in outputs.items():
-                rows.append(("gold", name, store(df, f"{warehouse}/gold/{name}", dates)))
-            for name in GOLD_TABLES:
+            store_all("gold", {"top_by_genre": lenient.top_by_genre(pop), "top_directors": lenient.top_directors(s["cast_crew"], pop)}, dates)
+
+            def export(name: str) -> None:
                 stored = read_snapshot(spark, f"{warehouse}/gold/{name}", schema=schemas[name], run_date=run_date)
                 export_csv(stored, f"{warehouse}/gold/{name}.csv")
 
+            together(*[partial(export, name) for name in GOLD_TABLES])
+
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
