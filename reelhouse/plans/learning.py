@@ -138,8 +138,20 @@ def genre_prior(known: DataFrame) -> DataFrame:
     return known.groupBy("genre").agg((F.count(F.lit(1)) / F.lit(max(total, 1))).alias("prior"))
 
 
+def genre_votes(targets: DataFrame, cast_crew: DataFrame, weights: DataFrame) -> DataFrame:
+    """Summed genre profiles of the people of each target movie."""
+    credits = cast_crew.select(F.col("movie_id").alias("tconst"), "person_id")
+    return (targets.select("tconst").join(credits, "tconst").join(weights, "person_id")
+            .groupBy("tconst", "genre").agg(F.sum("w").alias("votes")))
+
+
 def suggest_genres(targets: DataFrame, cast_crew: DataFrame, weights: DataFrame, prior: DataFrame,
                    k: int = 3, prior_weight: float = 0.0) -> DataFrame:
+    """Top ``k`` genres per target movie, by the votes of its people and the overall shares."""
+    return rank_genres(targets, genre_votes(targets, cast_crew, weights), prior, k, prior_weight)
+
+
+def rank_genres(targets: DataFrame, votes: DataFrame, prior: DataFrame, k: int = 3, prior_weight: float = 0.0) -> DataFrame:
     """Top ``k`` genres per target movie.
 
     The score of a genre is the summed genre profiles of the movie's people
@@ -147,9 +159,6 @@ def suggest_genres(targets: DataFrame, cast_crew: DataFrame, weights: DataFrame,
     people say little falls back to the common genres. Equal scores are ordered
     by that share, so every movie gets suggestions, with any ``prior_weight``.
     """
-    credits = cast_crew.select(F.col("movie_id").alias("tconst"), "person_id")
-    votes = (targets.select("tconst").join(credits, "tconst").join(weights, "person_id")
-             .groupBy("tconst", "genre").agg(F.sum("w").alias("votes")))
     # The k most common genres (k short strings) are candidates for every movie.
     common = [r.genre for r in prior.orderBy(F.desc("prior"), "genre").limit(k).collect()]
     base = (targets.select("tconst").distinct()
@@ -198,23 +207,27 @@ def missing_genre_classifier_job(spark: SparkSession, root: str, run_date: _dt.d
     against its real genres, and the report is stored with the profiles.
     """
     f = LenientFrames(spark, root, run_date)
-    movies = f.movies.select("tconst", "genres")
+    base = new_run_dir(spark, "genre_suggestions")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        """What several steps read is computed once."""
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{base}/{name}")
+
+    movies = stored(f.movies.select("tconst", "genres"), "movies")
     missing = movies.where(F.col("genres") == F.array(F.lit("Unknown"))).select("tconst")
     known = movie_genres(movies)
     held = known.where(held_out("tconst"))
     train = known.where(~held_out("tconst"))
-    cast = f.cast_crew
-    base = new_run_dir(spark, "genre_suggestions")
+    cast = stored(f.cast_crew.select("movie_id", "person_id"), "credits")
 
     # Choose the prior weight on a validation share of the training movies.
     valid = train.where(held_out("tconst", seed=SPLIT_SEED + 1))
     fit = train.where(~held_out("tconst", seed=SPLIT_SEED + 1))
-    fit_weights = person_genre_weights(cast, fit).persist()
     fit_prior = genre_prior(fit).persist()
     targets = valid.select("tconst").distinct()
-    best_weight = max(PRIOR_WEIGHTS, key=lambda w: first_choice_hit_rate(
-        suggest_genres(targets, cast, fit_weights, fit_prior, k, w), valid))
-    fit_weights.unpersist()
+    votes = stored(genre_votes(targets, cast, person_genre_weights(cast, fit)), "validation_votes")
+    best_weight = max(PRIOR_WEIGHTS, key=lambda w: first_choice_hit_rate(rank_genres(targets, votes, fit_prior, k, w), valid))
     fit_prior.unpersist()
 
     weights = person_genre_weights(cast, train)

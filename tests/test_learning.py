@@ -37,6 +37,22 @@ def test_genre_suggestions_for_missing_lists(spark):
     print("genre hit rate", q.hit_rate, "baseline", q.baseline_hit_rate)
 
 
+def test_credits_are_computed_once_for_all_steps(spark, monkeypatch):
+    titles = spark.range(60).selectExpr("concat('t', id) AS tconst", "array(if(id % 5 = 0, 'Unknown', if(id % 2 = 0, 'Drama', 'Comedy'))) AS genres")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    credits = spark.range(60).selectExpr("concat('t', id) AS movie_id", "concat('p', id % 4) AS person_id").mapInArrow(count, "movie_id string, person_id string")
+    monkeypatch.setattr(learning.LenientFrames, "movies", titles)
+    monkeypatch.setattr(learning.LenientFrames, "cast_crew", credits)
+    assert learning.missing_genre_classifier_job(spark, "unused").count() == 12
+    assert seen.value == 60
+
+
 def test_held_out_is_fixed_per_key(spark):
     df = spark.range(2000).select(F.col("id").cast("string").alias("k"))
     a = {r.k for r in df.where(learning.held_out("k")).collect()}
