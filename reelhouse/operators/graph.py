@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import shared_dir
 
+# So many ids at most, a few megabytes, are sent whole to every executor.
+FEW_NODES = 100_000
+
 
 def _ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
@@ -67,16 +70,21 @@ def connected_components(edges: DataFrame, group: str, member: str) -> DataFrame
 
 def hops_from(edges: DataFrame, group: str, member: str, source: str) -> DataFrame:
     """Fewest shared-group steps from ``source`` to every reachable member
-    (breadth-first, one member -> group -> member step per iteration, until no new member is reached)."""
+    (breadth-first, one member -> group -> member step per iteration, until no new member is reached).
+
+    All edges are shuffled only for steps that reach many members or groups; a few are sent to the edges instead.
+    """
     spark = edges.sparkSession
     _ensure_checkpoint_dir(spark)
+    few = lambda df, n: F.broadcast(df) if n <= FEW_NODES else df
     e = edges.select(F.col(group).alias("g"), F.col(member).alias("m")).dropna().distinct().checkpoint()
-    seen = e.where(F.col("m") == source).select("m").distinct().withColumn("hops", F.lit(0)).checkpoint()
-    frontier, seen_groups, steps = seen.select("m"), e.select("g").limit(0), 0
-    while not frontier.isEmpty():
+    frontier = e.where(F.col("m") == source).select("m").distinct().checkpoint()
+    seen, seen_groups, steps = frontier.withColumn("hops", F.lit(0)), e.select("g").limit(0), 0
+    while reached := frontier.count():
         steps += 1
-        groups = e.join(frontier, "m").select("g").distinct().join(seen_groups, "g", "left_anti").checkpoint()
-        seen_groups = seen_groups.unionByName(groups).checkpoint()
-        frontier = e.join(groups, "g").select("m").distinct().join(seen.select("m"), "m", "left_anti").checkpoint()
-        seen = seen.unionByName(frontier.withColumn("hops", F.lit(steps))).checkpoint()
+        groups = e.join(few(frontier, reached), "m").select("g").distinct().join(seen_groups, "g", "left_anti").checkpoint()
+        frontier = e.join(few(groups, groups.count()), "g").select("m").distinct().join(seen.select("m"), "m", "left_anti").checkpoint()
+        seen_groups, seen = seen_groups.unionByName(groups), seen.unionByName(frontier.withColumn("hops", F.lit(steps)))
+        if steps % 10 == 0:  # keeps the plans of long paths short
+            seen_groups, seen = seen_groups.checkpoint(), seen.checkpoint()
     return seen.select(F.col("m").alias(member), F.col("hops").cast("int"))

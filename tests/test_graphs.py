@@ -4,6 +4,7 @@ from collections import defaultdict, deque
 
 import pytest
 
+from reelhouse.operators import graph
 from reelhouse.operators.graph import connected_components, hops_from
 from reelhouse.plans import graphs, lenient
 from tests.conftest import data_dir
@@ -61,6 +62,15 @@ def test_small_graph_with_isolated_member(spark):
     assert {r.m: r.hops for r in hops_from(edges, "g", "m", "c").collect()} == {"c": 0, "b": 1, "a": 2}
 
 
+def test_many_and_few_reached_nodes_give_the_same_hops(spark, monkeypatch):
+    # Made-up memberships: two large groups linked through one member.
+    edges = spark.createDataFrame([("g1", f"a{i}") for i in range(9)] + [("g2", f"b{i}") for i in range(9)] + [("g2", "a0")], "g string, m string")
+    expected = {"a1": 0} | {f"a{i}": 1 for i in range(9) if i != 1} | {f"b{i}": 2 for i in range(9)}
+    for few in (0, 5, 100):
+        monkeypatch.setattr(graph, "FEW_NODES", few)
+        assert {r.m: r.hops for r in hops_from(edges, "g", "m", "a1").collect()} == expected
+
+
 def test_long_chain_is_followed_to_its_end(spark):
     # Made-up memberships: 120 people, each sharing one title with the next.
     edges = spark.createDataFrame([(f"t{i}", f"p{j:03}") for i in range(119) for j in (i, i + 1)], "g string, m string")
