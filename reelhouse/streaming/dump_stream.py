@@ -200,7 +200,7 @@ def merge_changes(changes: DataFrame, key: str, schema: str, batch: int, house:
     done = house.record().get("stream", [checkpoint, -1])
     if done[0] == checkpoint and done[1] >= batch:
         return
-    empty = changes.sparkSession.createDataFrame([], schema)
+    empty = house.spark.createDataFrame([], schema)
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.join(new.select(key), key, "left_anti").select(empty.columns).unionByName(new.where("current").select(empty.columns))
@@ -212,9 +212,15 @@ def merge_changes(changes: DataFrame, key: str, schema: str, batch: int, house:
 
 def _start_table(lines: DataFrame, make: Callable[[DataFrame], DataFrame], key: str, schema: str, table: str, checkpoint: str,
                  available_now: bool) -> StreamingQuery:
-    """Keep what ``make`` gives for the newest lines of every title current in ``table``."""
+    """Keep what ``make`` gives for the newest lines of every title current in ``table``.
+
+    The session of a batch with state plans without adaptive execution, and would write a file for each task and bucket.
+    So the table is merged in the session of ``lines``.
+    """
+    house = Warehouse(lines.sparkSession, table)
+
     def merge(batch: DataFrame, number: int) -> None:
-        merge_changes(make(batch), key, schema, number, Warehouse(batch.sparkSession, table), checkpoint)
+        merge_changes(make(batch), key, schema, number, house, checkpoint)
 
     writer = newest_lines(lines).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -63,3 +63,15 @@ def test_stream_restart_and_late_lines(spark):
     c = {(r.dump_date, r.data_lines, r.on_time, r.late) for r in dump_stream.daily_line_counts_table(spark, counts)
          .collect()}
     assert c == {(D4, 2, 2, 0), (D3, 2, 0, 2)}
+
+
+def test_a_merge_writes_one_file_for_a_small_bucket(spark, tmp_path):
+    # Made-up ratings of many titles, more than one for each task and bucket.
+    spark.range(2000).selectExpr(
+        "id AS line_id", "'title.ratings' AS dataset", "'r0' AS file_name", "DATE'2027-01-03' AS dump_date",
+        "TIMESTAMP_NTZ'2027-01-03 01:00:00' AS landed_at", "id AS line_no",
+        "concat_ws('\t', concat('tt', id), '7.0', '10') AS line").write.parquet(f"{tmp_path}/landing")
+    dump_stream.start_latest_rating(dump_stream.read_line_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/latest", f"{tmp_path}/ck").awaitTermination()
+    latest = dump_stream.latest_rating_table(spark, f"{tmp_path}/latest")
+    assert latest.count() == 2000
+    assert len(latest.inputFiles()) == 16
