@@ -87,8 +87,9 @@ def _store_first_deliveries(batch: DataFrame, table: str, batch_id: int) -> Data
     """Remembers the lines of this batch that no earlier batch delivered, of any kind, and returns them."""
     spark = batch.sparkSession
     earliest = _earliest_per_line(classify(batch))
+    # Keys of lines compress so well that they pass for a small table; a merge join never sends them all to every executor.
     earlier = _stored(spark, table).where(F.col("batch_id") < batch_id).join(
-        earliest.select("dump_date").distinct(), "dump_date", "left_semi").select(*LINE_KEY)
+        batch.select("dump_date").distinct(), "dump_date", "left_semi").select(*LINE_KEY).hint("merge")
     _write_batch(earliest.join(earlier, LINE_KEY, "left_anti").select(*LINE_KEY, "landed_at", "dataset", "kind", "fields"),
                  table, batch_id)
     return _stored(spark, table).where(F.col("batch_id") == batch_id)
