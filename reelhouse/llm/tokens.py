@@ -8,9 +8,11 @@ lookup. Texts with longer runs of blanks take the pattern as a whole.
 
 from __future__ import annotations
 
+import codecs
 import functools
 import os
 from collections.abc import Callable
+from itertools import count
 
 import numpy as np
 import regex
@@ -83,8 +85,52 @@ class TextEncoder:
         return out
 
 
+class Remembered(dict):
+    """What ``make`` gives for each key, made when it is first asked for."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.make(key)
+        return value
+
+
+class PieceEncoder:
+    """Encodes texts like :class:`TextEncoder`, with an ``encode_piece`` that gains nothing from many pieces at once."""
+
+    def __init__(self, encode_piece: Callable[[str], bytes], limit: int = 1_000_000):
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.limit = limit
+        self.pieces, self.chunks = Remembered(encode_piece), Remembered(self._chunk)
+
+    def _chunk(self, chunk: str) -> bytes:
+        """Ids of a chunk with the blank before it; a KeyError if the text must be split as a whole."""
+        if chunk.isascii() and chunk.isalpha():
+            return self.pieces.make(" " + chunk)
+        if not _plain(chunk):
+            raise KeyError(chunk)
+        found = self.split(chunk if chunk[0] == "\n" else " " + chunk)
+        # A word after a space is remembered once, as a chunk.
+        return b"".join([self.chunks[p[1:]] if p[0] == " " and p[1:].isalpha() and p.isascii() else self.pieces[p] for p in found])
+
+    def _text(self, text: str) -> bytes:
+        head, *rest = text.replace("\n", " \n").split(" ")
+        try:
+            return b"".join(map(self.pieces.__getitem__, self.split(head))) + b"".join(map(self.chunks.__getitem__, rest))
+        except KeyError:
+            return b"".join(map(self.pieces.__getitem__, self.split(text)))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text."""
+        if len(self.pieces) + len(self.chunks) > self.limit:
+            self.pieces.clear()
+            self.chunks.clear()
+        return list(map(self._text, texts))
+
+
 @functools.lru_cache(maxsize=1)
-def library_encoder(path: str) -> TextEncoder:
+def library_encoder(path: str) -> PieceEncoder:
     """The worker's encoder for the BPE model of a byte-level ``tokenizers`` file.
 
     Strings of special tokens in a text count as ordinary text.
@@ -96,12 +142,12 @@ def library_encoder(path: str) -> TextEncoder:
     id_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
     # Byte-level files write each byte as one visible character: printable
     # Latin-1 bytes as themselves, the others as the characters from 256 on.
-    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    visible = {**{b: chr(b) for b in shown}, **{b: chr(256 + i) for i, b in enumerate(hidden)}}
+    shown = {b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174}
+    hidden = count(256)
+    visible = "".join(chr(b) if b in shown else chr(next(hidden)) for b in range(256))
 
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
-        written = [p.encode().decode("latin-1").translate(visible) for p in pieces]
-        return [b"".join([id_bytes[t.id] for t in model.tokenize(w)]) for w in written]
+    def encode_piece(piece: str) -> bytes:
+        written, _ = codecs.charmap_decode(piece.encode(), "strict", visible)
+        return b"".join([id_bytes[t.id] for t in model.tokenize(written)])
 
-    return TextEncoder(encode_pieces)
+    return PieceEncoder(encode_piece)
