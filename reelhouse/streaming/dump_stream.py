@@ -20,9 +20,10 @@ replaces its own earlier attempt instead of adding to it: outputs are exactly
 once. Earlier deliveries are looked up only in the dump days present in the
 batch, so the lookup reads a few date partitions, not the whole table.
 
-The last two keep the newest lines of each title in Spark's state store, as a running
-aggregate. A batch passes on only the titles that it changes, and these are merged into
-a bucketed table together with the batch's number, which keeps a replayed batch out.
+The last two keep the newest lines of each title in a bucketed table and read their results
+from it. A batch is first reduced to one row for each title, and these are merged into the table
+together with the batch's number, which keeps a replayed batch out. Spark's state store would
+write several files for each batch and shuffle partition, however few lines a batch has.
 """
 
 from __future__ import annotations
@@ -196,59 +197,53 @@ def latest_ratings(newest: DataFrame) -> DataFrame:
                          F.col("rating").isNotNull().alias("current"))
 
 
-def merge_changes(changes: DataFrame, key: str, schema: str, batch: int, house: Warehouse, checkpoint: str) -> None:
-    """Replace the stored rows of all changed keys by those that are ``current``; once for each batch."""
+def merge_newest(batch: DataFrame, number: int, house: Warehouse, checkpoint: str) -> None:
+    """Take the lines of a batch into the newest lines of each title; once for each batch."""
     done = house.record().get("stream", [checkpoint, -1])
-    if done[0] == checkpoint and done[1] >= batch:
+    if done[0] == checkpoint and done[1] >= number:
         return
-    empty = house.spark.createDataFrame([], schema)
+    newest = newest_lines(batch)
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.join(new.select(key), key, "left_anti").select(empty.columns).unionByName(new.where("current").select(empty.columns))
+        return stored.unionByName(new).groupBy("tconst").agg(F.max("title").alias("title"), F.max("rating").alias("rating"))
 
-    with house.begin(f"batch {batch}") as run:
-        run.merge("current", changes, [key], combine, empty)
-        run.changes = {"runs": {}, "stream": [checkpoint, batch]}
+    with house.begin(f"batch {number}") as run:
+        run.merge("newest", newest, ["tconst"], combine, house.spark.createDataFrame([], newest.schema))
+        run.changes = {"runs": {}, "stream": [checkpoint, number]}
 
 
-def _start_table(lines: DataFrame, make: Callable[[DataFrame], DataFrame], key: str, schema: str, table: str, checkpoint: str,
-                 available_now: bool) -> StreamingQuery:
-    """Keep what ``make`` gives for the newest lines of every title current in ``table``.
-
-    The session of a batch with state plans without adaptive execution, and would write a file for each task and bucket.
-    So the table is merged in the session of ``lines``.
-    """
+def _start_table(lines: DataFrame, table: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Keep the newest lines of every title in ``table``."""
     house = Warehouse(lines.sparkSession, table)
-
-    def merge(batch: DataFrame, number: int) -> None:
-        merge_changes(make(batch), key, schema, number, house, checkpoint)
-
-    writer = newest_lines(lines).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
+    writer = (lines.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: merge_newest(df, bid, house, checkpoint)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """Current rows of a table that a stream keeps; empty before the first batch."""
+def current_table(spark: SparkSession, table: str, make: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """The current ones of the rows that ``make`` gives for the newest lines; empty before the first batch."""
     house = Warehouse(spark, table)
-    return house.read("current") if house.record()["number"] else spark.createDataFrame([], schema)
+    if not house.record()["number"]:
+        return spark.createDataFrame([], schema)
+    return make(house.read("newest")).where("current").drop("current")
 
 
 def start_latest_rating(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the latest valid rating of every title in ``table``."""
-    return _start_table(lines.where(F.col("dataset") == "title.ratings"), latest_ratings, "tconst", RATING_SCHEMA, table, checkpoint, available_now)
+    return _start_table(lines.where(F.col("dataset") == "title.ratings"), table, checkpoint, available_now)
 
 
 def latest_rating_table(spark: SparkSession, table: str) -> DataFrame:
     """Current latest rating per title."""
-    return current_table(spark, table, RATING_SCHEMA)
+    return current_table(spark, table, latest_ratings, RATING_SCHEMA)
 
 
 def start_movie_popularity(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the score of every movie since 2000 current in ``table``."""
-    return _start_table(lines, scored_titles, "movie_id", POPULARITY_SCHEMA, table, checkpoint, available_now)
+    return _start_table(lines, table, checkpoint, available_now)
 
 
 def movie_popularity_table(spark: SparkSession, table: str) -> DataFrame:
     """Current scores of all movies."""
-    return current_table(spark, table, POPULARITY_SCHEMA)
+    return current_table(spark, table, scored_titles, POPULARITY_SCHEMA)

@@ -65,6 +65,22 @@ def test_stream_restart_and_late_lines(spark):
     assert c == {(D4, 2, 2, 0), (D3, 2, 0, 2)}
 
 
+def test_a_title_and_its_rating_meet_over_batches_without_a_state_store(spark, tmp_path):
+    landing, table, ck = (f"{tmp_path}/{p}" for p in ("landing", "scores", "ck"))
+    # Made-up lines: the rating of tt1 lands before its title, which then changes; tt2 stops being a movie.
+    title = "{}\t{}\t{}\tx\t0\t2020\t\\N\t90\tDrama".format
+    for day, rows in ((3, [("title.ratings", "tt1\t8.0\t100"), ("title.basics", title("tt2", "movie", "Two"))]),
+                      (4, [("title.basics", title("tt1", "movie", "One")), ("title.ratings", "tt2\t7.0\t10")]),
+                      (5, [("title.basics", title("tt1", "movie", "Uno")), ("title.basics", title("tt2", "short", "Two"))])):
+        _lines(spark, [(day * 10 + i, ds, ds, dt.date(2027, 1, day), _t(day, 1), i + 2, line) for i, (ds, line) in enumerate(rows)]
+               ).coalesce(1).write.parquet(landing, mode="append")
+        dump_stream.start_movie_popularity(dump_stream.read_line_stream(spark, landing, 1), table, ck).awaitTermination()
+    scores = dump_stream.movie_popularity_table(spark, table)
+    assert [tuple(r) for r in scores.collect()] == [("tt1", "Uno", 2020, 8.0, 100, 16.0)]
+    assert scores.schema.names == spark.createDataFrame([], dump_stream.POPULARITY_SCHEMA).schema.names
+    assert not os.path.exists(f"{ck}/state")
+
+
 def test_a_merge_writes_one_file_for_a_small_bucket(spark, tmp_path):
     # Made-up ratings of many titles, more than one for each task and bucket.
     spark.range(2000).selectExpr(
