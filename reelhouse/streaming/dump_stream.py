@@ -62,10 +62,10 @@ def read_line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: i
     return reader.parquet(landing_dir)
 
 
-def _earliest_per_line(batch: DataFrame) -> DataFrame:
-    """Within one batch, the earliest landed delivery of each line position."""
-    first = F.min(F.struct("landed_at", "line_id", "dataset", "kind", "field_count", "fields"))
-    return batch.groupBy(*LINE_KEY).agg(first.alias("f")).select(*LINE_KEY, "f.*")
+def _earliest_per_line(batch: DataFrame, *values: str) -> DataFrame:
+    """Within one batch, the columns ``values`` of the earliest landed delivery of each line position."""
+    first = F.min(F.struct("landed_at", "line_id", *(v for v in values if v != "landed_at")))
+    return batch.groupBy(*LINE_KEY).agg(first.alias("f")).select(*LINE_KEY, *(f"f.{v}" for v in values))
 
 
 SEEN_SCHEMA = "file_name string, line_no long, landed_at timestamp_ntz, dataset string, kind string, fields array<string>, dump_date date, batch_id long"
@@ -84,15 +84,14 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
        .partitionBy("dump_date", "batch_id").parquet(table))
 
 
-def _store_first_deliveries(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
-    """Remembers the lines of this batch that no earlier batch delivered, of any kind, and returns them."""
+def _store_first_deliveries(batch: DataFrame, table: str, batch_id: int, *values: str) -> DataFrame:
+    """Remembers the lines of this batch that no earlier batch delivered, of any kind, with the columns ``values``, and returns them."""
     spark = batch.sparkSession
-    earliest = _earliest_per_line(classify(batch))
+    earliest = _earliest_per_line(classify(batch), *values)
     # Keys of lines compress so well that they pass for a small table; a merge join never sends them all to every executor.
     earlier = _stored(spark, table).where(F.col("batch_id") < batch_id).join(
         batch.select("dump_date").distinct(), "dump_date", "left_semi").select(*LINE_KEY).hint("merge")
-    _write_batch(earliest.join(earlier, LINE_KEY, "left_anti").select(*LINE_KEY, "landed_at", "dataset", "kind", "fields"),
-                 table, batch_id)
+    _write_batch(earliest.join(earlier, LINE_KEY, "left_anti").select(*LINE_KEY, *values), table, batch_id)
     return _stored(spark, table).where(F.col("batch_id") == batch_id)
 
 
@@ -101,7 +100,8 @@ def _store_first_deliveries(batch: DataFrame, table: str, batch_id: int) -> Data
 def ratings_bronze_batch(batch: DataFrame, batch_id: int, bronze_table: str) -> None:
     """Add this batch's first-delivered rating lines to bronze, those that do not load too:
     a later delivery of such a line is a repeat."""
-    _store_first_deliveries(batch.where(F.col("dataset") == "title.ratings"), bronze_table, batch_id)
+    _store_first_deliveries(batch.where(F.col("dataset") == "title.ratings"), bronze_table, batch_id,
+                            "landed_at", "dataset", "kind", "fields")
 
 
 def start_ratings_bronze(lines: DataFrame, bronze_table: str, checkpoint: str,
@@ -123,8 +123,8 @@ def ratings_bronze_table(spark: SparkSession, bronze_table: str) -> DataFrame:
 
 def daily_line_counts_batch(batch: DataFrame, batch_id: int, seen_table: str, counts_table: str,
                             late_after_days: int = 2) -> None:
-    """Record this batch's first deliveries and their per-file count deltas."""
-    fresh = _store_first_deliveries(batch, seen_table, batch_id).where(F.col("kind").isin(*DATA_KINDS))
+    """Record this batch's first deliveries, without their text, and their per-file count deltas."""
+    fresh = _store_first_deliveries(batch, seen_table, batch_id, "landed_at", "kind").where(F.col("kind").isin(*DATA_KINDS))
     on_time = F.col("landed_at") < F.date_add("dump_date", late_after_days).cast("timestamp_ntz")
     deltas = fresh.groupBy("file_name", "dump_date").agg(
         F.count(F.lit(1)).alias("data_lines"),

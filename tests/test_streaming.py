@@ -81,6 +81,13 @@ def test_a_title_and_its_rating_meet_over_batches_without_a_state_store(spark, t
     assert not os.path.exists(f"{ck}/state")
 
 
+def test_the_line_count_monitor_keeps_no_text(spark, tmp_path):
+    # A made-up rating line.
+    lines = _lines(spark, [(1, "title.ratings", "r0", D3, _t(3, 1), 2, "tt1\t7.0\t10")])
+    dump_stream.daily_line_counts_batch(lines, 0, f"{tmp_path}/seen", f"{tmp_path}/counts")
+    assert set(spark.read.parquet(f"{tmp_path}/seen").columns) == {*dump_stream.LINE_KEY, "landed_at", "kind", "batch_id"}
+
+
 def test_a_merge_writes_one_file_for_a_small_bucket(spark, tmp_path):
     # Made-up ratings of many titles, more than one for each task and bucket.
     spark.range(2000).selectExpr(
