@@ -88,7 +88,7 @@ def clean_table(df: DataFrame, keys: Sequence[str], int_cols: Iterable[str] = ()
     score_cols = list(score_cols) if score_cols is not None else others
     group = list(keys) + ([date_col] if has_date else [])
     order = [completeness_score(score_cols).desc()] + nulls_last_ascending(others)
-    return keep_best_per_key(out, group, order)
+    return keep_best_per_key(out, group, order, deal_by=keys)
 
 
 def conform_to_schema(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:

@@ -90,7 +90,7 @@ def silver_cast_crew(principals: DataFrame, names: DataFrame) -> DataFrame:
     people = names.select(F.col("nconst").alias("person_id"), F.col("primaryName").alias("person_name"), DATE)
     is_director = F.coalesce(F.col("role") == "director", F.lit(False))
     best = keep_best_per_key(credits, ["movie_id", "person_id", DATE],
-                             [is_director.desc(), F.col("role").asc_nulls_last()])
+                             [is_director.desc(), F.col("role").asc_nulls_last()], deal_by=["movie_id", "person_id"])
     return splittable_join(best, people, ["person_id", DATE]).select("movie_id", "person_id", "person_name", "role", DATE)
 
 

@@ -144,3 +144,12 @@ def test_credits_of_a_very_busy_person_are_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_cleaning_sorts_rows_only_after_they_are_dealt_out(spark):
+    # Made-up people of one snapshot; the constant date must not cause another shuffle.
+    names = spark.range(4).selectExpr("concat('nm', id % 2) AS nconst", "'x' AS primaryName", "DATE'2027-01-09' AS ingestion_date")
+    cleaned = clean_table(names, ["nconst"])
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
+    assert cleaned.count() == 2
