@@ -11,6 +11,9 @@ replaces only the dates being written.
 from __future__ import annotations
 
 import re
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +91,37 @@ def publish_version(df: DataFrame, table: str) -> tuple[str, int]:
     return path, int(obs.get["rows"])
 
 
+class _OpenFiles:
+    """Writes during which each task may keep the files of several dates open.
+
+    Otherwise Spark sorts all rows of a task by date first, in memory or on disk, even if they have only one.
+    The setting belongs to the session, so it lasts from the first of several writes side by side to the last.
+    """
+
+    SETTING, DATES = "spark.sql.maxConcurrentOutputFileWriters", 8
+
+    def __init__(self):
+        self.lock, self.writes, self.before = threading.Lock(), 0, None
+
+    @contextmanager
+    def __call__(self, spark: SparkSession) -> Iterator[None]:
+        with self.lock:
+            if not self.writes:
+                self.before = spark.conf.get(self.SETTING, None)
+            self.writes += 1
+            spark.conf.set(self.SETTING, self.DATES)
+        try:
+            yield
+        finally:
+            with self.lock:
+                self.writes -= 1
+                if not self.writes:
+                    spark.conf.unset(self.SETTING) if self.before is None else spark.conf.set(self.SETTING, self.before)
+
+
+_open_files = _OpenFiles()
+
+
 def write_snapshot(df: DataFrame, path: str, date_col: str = "ingestion_date", dates: list | None = None) -> int:
     """Store rows partitioned by ``date_col``, replacing only the dates present.
 
@@ -95,12 +129,13 @@ def write_snapshot(df: DataFrame, path: str, date_col: str = "ingestion_date", d
     so that a rerun with an empty result leaves none of the old. Returns rows written.
     """
     obs, dates = Observation("snapshot"), dates or []
-    (df.observe(obs, F.count(F.lit(1)).alias("rows"),
-                *(F.count_if(F.col(date_col) == F.lit(d)).alias(f"d{i}") for i, d in enumerate(dates)))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(date_col)
-       .parquet(path))
+    with _open_files(df.sparkSession):
+        (df.observe(obs, F.count(F.lit(1)).alias("rows"),
+                    *(F.count_if(F.col(date_col) == F.lit(d)).alias(f"d{i}") for i, d in enumerate(dates)))
+           .write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(date_col)
+           .parquet(path))
     for i, d in enumerate(dates):
         if not obs.get[f"d{i}"]:
             df.drop(date_col).limit(0).write.mode("overwrite").parquet(f"{path}/{date_col}={d}")

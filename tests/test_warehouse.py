@@ -6,6 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from reelhouse.operators.merge import KeyCheckError, merge_upsert
+from reelhouse.sources.tables import write_snapshot
 from reelhouse.sources.warehouse import Warehouse
 
 SCHEMA = "id string, value int, DW_CreateDate timestamp_ntz, DW_UpdateDate timestamp_ntz"
@@ -77,3 +78,12 @@ def test_numbers_of_more_digits_come_later(spark, house):
     for number in (999_999_999_998, 999_999_999_999):
         record = house.add_record({**record, "number": number, "run": str(number)})
     assert house.record()["number"] == 10**12 and rows(house.read("gold/t")) == rows(house.read("gold/t", 1))
+
+
+def test_a_snapshot_write_leaves_the_session_as_it_was(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    rows = spark.range(6).selectExpr("id", "date_add(DATE'2027-01-01', CAST(id % 3 AS int)) AS ingestion_date")
+    assert write_snapshot(rows, f"{tmp_path}/t") == 6
+    assert len(spark.read.parquet(f"{tmp_path}/t").select("ingestion_date").distinct().collect()) == 3
+    assert spark.conf.get(setting, None) == before
