@@ -60,10 +60,11 @@ def connected_components(edges: DataFrame, group: str, member: str) -> DataFrame
 
     ``edges`` holds one row per (group, member); rows with a null are left out.
     Every member is tied to the smallest one of each of its groups, which links
-    the same members as all pairs would.
+    the same members as all pairs would. Edges and links are read several times, so both are stored.
     """
-    e = edges.select(F.col(group).alias("g"), F.col(member).alias("a")).dropna().distinct()
-    labels = linked_components(e.join(e.groupBy("g").agg(F.min("a").alias("b")), "g").select("a", "b"))
+    _ensure_checkpoint_dir(edges.sparkSession)
+    e = edges.select(F.col(group).alias("g"), F.col(member).alias("a")).dropna().distinct().checkpoint()
+    labels = linked_components(e.join(e.groupBy("g").agg(F.min("a").alias("b")), "g").select("a", "b").distinct().checkpoint())
     sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
     return labels.join(sizes, "component").select(F.col("node").alias(member), "component", "component_size")
 

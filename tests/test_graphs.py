@@ -78,3 +78,17 @@ def test_long_chain_is_followed_to_its_end(spark):
     assert len(components) == 120
     assert {(r.component, r.component_size) for r in components} == {("p000", 120)}
     assert {r.m: r.hops for r in hops_from(edges, "g", "m", "p000").collect()} == {f"p{j:03}": j for j in range(120)}
+
+
+def test_components_read_their_edges_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(edge):
+        read.add(1)
+        return edge
+
+    # Made-up memberships: a and b share a group, c is alone.
+    edges = spark.sparkContext.parallelize([("g1", "a"), ("g1", "b"), ("g2", "c")], 1).map(seen)
+    found = connected_components(spark.createDataFrame(edges, "g string, m string"), "g", "m").collect()
+    assert sorted(tuple(r) for r in found) == [("a", "a", 2), ("b", "a", 2), ("c", "c", 1)]
+    assert read.value == 3
