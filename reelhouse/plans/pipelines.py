@@ -30,6 +30,7 @@ from reelhouse.sources.tables import (
     path_exists,
     publish_version,
     read_snapshot,
+    small_reads,
     write_append,
     write_snapshot,
 )
@@ -63,7 +64,8 @@ def bronze_snapshot(spark: SparkSession, dump_files: dict[str, str], bronze_root
         df = lenient.stamp_date(read_tsv(spark, dump_files[table], table), run_date)
         return write_snapshot(df, f"{bronze_root}/{LENIENT_BRONZE_NAMES[table]}")
 
-    written = together(*[partial(load, table) for table in dump_files]) if dump_files else []
+    with small_reads(spark):
+        written = together(*[partial(load, table) for table in dump_files]) if dump_files else []
     return dict(zip([LENIENT_BRONZE_NAMES[table] for table in dump_files], written))
 
 
@@ -146,8 +148,9 @@ def run_lenient(spark: SparkSession, warehouse: str, run_date: _dt.date = DEFAUL
     if "bronze" in run:
         if not dump_files:
             raise MissingTableError("the bronze layer needs the raw dump files")
-        store_all("bronze", {LENIENT_BRONZE_NAMES[table]: lenient.stamp_date(read_tsv(spark, path, table), run_date)
-                             for table, path in dump_files.items()})
+        with small_reads(spark):
+            store_all("bronze", {LENIENT_BRONZE_NAMES[table]: lenient.stamp_date(read_tsv(spark, path, table), run_date)
+                                 for table, path in dump_files.items()})
 
     if "silver" in run:
         b = {t: _read_layer(spark, f"{warehouse}/bronze/{n}", n, bronze_schema(t), read_date) for t, n in LENIENT_BRONZE_NAMES.items()}

@@ -43,6 +43,11 @@ def read_tsv(spark: SparkSession, paths: str | list[str], table: str, quoting: b
     are not trimmed. Rows with too few or too many fields are kept, padded with
     NULL or cut to the declared columns. Only a line feed ends a row; a carriage
     return is part of its cell.
+
+    Names ending in ``.gz``, of files or of folders of them, are parsed as one stream
+    for each file, which costs less than parsing line by line and keeps rows of blank
+    cells. It would keep a plain file from being split, so others are parsed by line,
+    without blank lines.
     """
     reader = (spark.read.schema(raw_schema(table))
               .option("sep", "\t")
@@ -52,7 +57,10 @@ def read_tsv(spark: SparkSession, paths: str | list[str], table: str, quoting: b
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false"))
     if not quoting:
-        reader = reader.option("quote", "")
+        names = [paths] if isinstance(paths, str) else paths
+        # The reader wants some quote: no cell holds a tab. At the end of a file it may take an empty cell for one.
+        reader = (reader.option("quote", "\t").option("nullValue", "\t")
+                  .option("multiLine", all(name.rstrip("/").endswith(".gz") for name in names)))
     return reader.csv(paths)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -91,35 +91,34 @@ def publish_version(df: DataFrame, table: str) -> tuple[str, int]:
     return path, int(obs.get["rows"])
 
 
-class _OpenFiles:
-    """Writes during which each task may keep the files of several dates open.
+class _Setting:
+    """A session setting that lasts from the first of several steps side by side to the last, then is as before."""
 
-    Otherwise Spark sorts all rows of a task by date first, in memory or on disk, even if they have only one.
-    The setting belongs to the session, so it lasts from the first of several writes side by side to the last.
-    """
-
-    SETTING, DATES = "spark.sql.maxConcurrentOutputFileWriters", 8
-
-    def __init__(self):
-        self.lock, self.writes, self.before = threading.Lock(), 0, None
+    def __init__(self, name: str, value: Callable[[SparkSession], int]):
+        self.name, self.value = name, value
+        self.lock, self.steps, self.before = threading.Lock(), 0, None
 
     @contextmanager
     def __call__(self, spark: SparkSession) -> Iterator[None]:
         with self.lock:
-            if not self.writes:
-                self.before = spark.conf.get(self.SETTING, None)
-            self.writes += 1
-            spark.conf.set(self.SETTING, self.DATES)
+            if not self.steps:
+                self.before = spark.conf.get(self.name, None)
+            self.steps += 1
+            spark.conf.set(self.name, self.value(spark))
         try:
             yield
         finally:
             with self.lock:
-                self.writes -= 1
-                if not self.writes:
-                    spark.conf.unset(self.SETTING) if self.before is None else spark.conf.set(self.SETTING, self.before)
+                self.steps -= 1
+                if not self.steps:
+                    spark.conf.unset(self.name) if self.before is None else spark.conf.set(self.name, self.before)
 
 
-_open_files = _OpenFiles()
+# Each task may keep the files of several dates open. Otherwise Spark sorts all rows of a task by date first, in memory
+# or on disk, even if they have only one.
+_open_files = _Setting("spark.sql.maxConcurrentOutputFileWriters", lambda spark: 8)
+# Files are read by several tasks for each core. With about one for each, the last task often runs alone.
+small_reads = _Setting("spark.sql.files.minPartitionNum", lambda spark: 4 * spark.sparkContext.defaultParallelism)
 
 
 def write_snapshot(df: DataFrame, path: str, date_col: str = "ingestion_date", dates: list | None = None) -> int:

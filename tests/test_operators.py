@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,6 +113,18 @@ def test_tsv_cell_keeps_its_carriage_return(spark, tmp_path):
         ("tt1", "5\r0", "7"), ("tt2", "6", "8\r")]
 
 
+@pytest.mark.parametrize("end", ["\n", ""])
+def test_compressed_dump_keeps_every_row_and_character(spark, tmp_path, end):
+    import gzip
+    from reelhouse.sources.raw import read_tsv
+    # Made-up cells: characters that a reader may take for a quote, an escape, a line break or nothing.
+    rows = [("", "", ""), (" ", "", "\r"), ("\0a", '"b', "c"), ("\uffffa", "\\", "\\N"), ("'", '""', "\u2028"), ("a", "1", "")]
+    text = "\n".join("\t".join(r) for r in [("tconst", "averageRating", "numVotes"), *rows]) + end
+    (tmp_path / "r.tsv.gz").write_bytes(gzip.compress(text.encode()))
+    assert [tuple(r) for r in read_tsv(spark, str(tmp_path / "r.tsv.gz"), "title_ratings").collect()] == [
+        tuple(c or None for c in r) for r in rows]
+
+
 def test_snapshot_date_without_rows_is_cleared(spark, tmp_path):
     import datetime as dt
     from reelhouse.sources.tables import read_snapshot, write_snapshot

@@ -211,3 +211,15 @@ def test_second_daily_run_upserts_into_the_first(spark, tmp_path):
                        strict_sql.STRICT_MERGE_RERUN_SQL, root)
     log = Warehouse(spark, warehouse).read("silver/error_log")
     assert log.count() == 2 * second[("silver", "error_log")]
+
+
+def test_many_dump_files_are_loaded_by_several_tasks_for_each_core(spark, tmp_path):
+    folder = tmp_path / "title.ratings.tsv.gz"
+    folder.mkdir()
+    for i in range(16):
+        (folder / f"part-{i}.gz").write_bytes(gzip.compress(f"tconst\taverageRating\tnumVotes\ntt{i}\t5\t7\n".encode()))
+    setting = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(setting, None)
+    assert pipelines.bronze_snapshot(spark, {"title_ratings": str(folder)}, f"{tmp_path}/bronze") == {"ratings": 16}
+    assert len(list((tmp_path / "bronze" / "ratings").glob("*/part-*"))) == 16
+    assert spark.conf.get(setting, None) == before
